@@ -56,19 +56,30 @@ def make_state_fn(cfg: ScreenConfig):
         new = new.drop_duplicates("record_id")
         new = new[~new["record_id"].isin(old["record_id"])]
         new = new.assign(cnt=np.int64(-1))
+        wm = state.getCurrentWatermarkMs()
+        if new.empty:
+            # Copies of rows already counted; the timeout must be set on every call.
+            if len(old):
+                state.setTimeoutTimestamp(max(int(old["arrival_ms"].max()) + w + 1, wm + 1))
+            return
+        first_new = int(new["arrival_ms"].min())
         rows = pd.concat([old, new[old.columns]], ignore_index=True)
         rows = rows.sort_values(["arrival_ms", "record_id"], kind="stable", ignore_index=True)
         counts = counts_sorted(rows["arrival_ms"].to_numpy(dtype="int64"), w)
-        changed = counts != rows["cnt"].to_numpy(dtype="int64")
-        rows["cnt"] = counts
+        stored = rows["cnt"].to_numpy(dtype="int64")
+        # Only rows at or after the earliest new arrival can gain a row in
+        # their window; older rows keep their count (their own window may
+        # already be partly pruned from state).
+        affected = rows["arrival_ms"].to_numpy(dtype="int64") >= first_new
+        changed = affected & (counts != stored)
+        rows["cnt"] = np.where(affected, counts, stored)
         out = rows[changed]
-        wm = state.getCurrentWatermarkMs()
         keep = rows[rows["arrival_ms"] >= wm - w] if wm > 0 else rows
         if len(keep):
             state.update((keep["record_id"].tolist(), keep["arrival_ms"].tolist(), keep["transaction_id"].tolist(),
                           keep["amount"].tolist(), keep["currency"].tolist(), keep["merchant"].tolist(),
                           keep["ts"].tolist(), keep["cnt"].tolist()))
-            state.setTimeoutTimestamp(int(keep["arrival_ms"].max()) + w + 1)
+            state.setTimeoutTimestamp(max(int(keep["arrival_ms"].max()) + w + 1, wm + 1))
         else:
             state.remove()
         if len(out):
