@@ -233,3 +233,116 @@ def anomaly_share_from_counters(samples: DataFrame, range_ms: int = 60_000) -> D
     share = F.when(F.col("_all") != 0, F.lit(100.0) * F.col("_other") / F.col("_all"))
     return out.select("instance", "sample_ms", share.alias("share_pct")).withColumn(
         "band", band("share_pct", (15, 30)))
+
+
+# -- reference SQL ------------------------------------------------------------
+# The metrics stated in plain SQL over ``produce_log`` and ``counter_samples``
+# (DuckDB dialect), used by the tests as an independent statement of each.
+
+PRODUCE_COUNTER_SAMPLES_SQL = """
+WITH s AS (SELECT instance, tx_type, floor(arrival_ms / 5000)::BIGINT AS k, count(*) AS n
+           FROM produce_log GROUP BY ALL)
+SELECT instance, tx_type, (k + 1) * 5000 AS sample_ms,
+       (sum(n) OVER (PARTITION BY instance, tx_type ORDER BY k ROWS UNBOUNDED PRECEDING))::BIGINT AS value
+FROM s
+"""
+
+THROUGHPUT_BY_TYPE_SQL = """
+WITH e AS (SELECT (ceil(arrival_ms / 5000)::BIGINT + r.j) * 5000 AS t_ms, tx_type
+           FROM produce_log, range(0, 6) AS r(j)),
+g AS (SELECT t_ms, count(*) FILTER (WHERE tx_type = 'normal') / 30.0 AS normal_tps,
+             count(*) FILTER (WHERE tx_type <> 'normal') / 30.0 AS anomalous_tps FROM e GROUP BY t_ms)
+SELECT make_timestamp(t_ms * 1000) AS t, normal_tps, anomalous_tps, normal_tps + anomalous_tps AS total_tps,
+       (normal_tps + anomalous_tps >= 500)::INT + (normal_tps + anomalous_tps >= 2000)::INT AS band
+FROM g ORDER BY t
+"""
+
+ANOMALY_SHARE_SQL = """
+WITH e AS (SELECT (ceil(arrival_ms / 5000)::BIGINT + r.j) * 5000 AS t_ms, tx_type
+           FROM produce_log, range(0, 12) AS r(j)),
+g AS (SELECT t_ms, 100.0 * count(*) FILTER (WHERE tx_type <> 'normal') / count(*) AS share_pct
+      FROM e GROUP BY t_ms)
+SELECT make_timestamp(t_ms * 1000) AS t, share_pct, (share_pct >= 15)::INT + (share_pct >= 30)::INT AS band
+FROM g ORDER BY t
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH b(le, bound) AS (VALUES ('0.001', 0.001), ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025),
+                             ('0.05', 0.05), ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('1.0', 1.0),
+                             ('+Inf', 'inf'::DOUBLE))
+SELECT p.instance, b.le, count(*) FILTER (WHERE p.latency_s <= b.bound)::BIGINT AS count,
+       coalesce(sum(p.latency_s) FILTER (WHERE p.latency_s <= b.bound), 0.0) AS sum
+FROM produce_log p, b WHERE p.latency_s IS NOT NULL GROUP BY p.instance, b.le
+"""
+
+LATENCY_PERCENTILES_SQL = """
+SELECT date_trunc('minute', make_timestamp(arrival_ms * 1000)) AS minute,
+       quantile_cont(latency_s, 0.5) AS p50, quantile_cont(latency_s, 0.99) AS p99, count(*)::BIGINT AS n
+FROM produce_log WHERE latency_s IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+PRODUCE_ERROR_TOTAL_SQL = """
+SELECT instance, count(*) FILTER (WHERE is_error)::BIGINT AS errors, count(*)::BIGINT AS sends
+FROM produce_log GROUP BY instance
+"""
+
+QUEUE_DEPTH_SERIES_SQL = """
+SELECT instance, (floor(arrival_ms / 5000)::BIGINT + 1) * 5000 AS sample_ms,
+       arg_max(queue_depth, [arrival_ms, queue_depth]) AS queue_depth
+FROM produce_log WHERE queue_depth IS NOT NULL GROUP BY 1, 2
+"""
+
+INTERVAL_TPS_SQL = """
+WITH k AS (SELECT instance, floor(arrival_ms / 5000)::BIGINT AS k FROM produce_log)
+SELECT instance, make_timestamp(k * 5000 * 1000) AS interval_start, count(*)::BIGINT AS sends, count(*) / 5.0 AS tps
+FROM k GROUP BY instance, k
+UNION ALL
+SELECT '*', make_timestamp(k * 5000 * 1000), count(*)::BIGINT, count(*) / 5.0 FROM k GROUP BY k
+"""
+
+COUNTER_RATE_SQL = """
+WITH c AS (
+  SELECT DISTINCT instance, series, sample_ms, value FROM counter_samples
+  WHERE regexp_matches(split_part(series, '{', 1), '(_total|_count|_sum|_bucket)$')),
+d AS (
+  SELECT *, coalesce(CASE WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w ELSE value END
+                     * (lag(value) OVER w IS NOT NULL)::INT, 0.0) AS delta
+  FROM c WINDOW w AS (PARTITION BY instance, series ORDER BY sample_ms))
+SELECT instance, series, sample_ms,
+       (sum(delta) OVER r - first_value(delta) OVER r) / 30.0 AS rate
+FROM d WINDOW r AS (PARTITION BY instance, series ORDER BY sample_ms RANGE BETWEEN 29999 PRECEDING AND CURRENT ROW)
+"""
+
+_TYPED_RATES_SQL = """
+WITH c AS (
+  SELECT DISTINCT instance, series, sample_ms, value FROM counter_samples
+  WHERE split_part(series, '{{', 1) = 'tx_produced_total'),
+d AS (
+  SELECT *, coalesce(CASE WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w ELSE value END
+                     * (lag(value) OVER w IS NOT NULL)::INT, 0.0) AS delta
+  FROM c WINDOW w AS (PARTITION BY instance, series ORDER BY sample_ms)),
+r AS (
+  SELECT instance, series, sample_ms, regexp_extract(series, 'tx_type="([^"]*)"', 1) AS tx_type,
+         (sum(delta) OVER q - first_value(delta) OVER q) / {secs} AS rate
+  FROM d WINDOW q AS (PARTITION BY instance, series ORDER BY sample_ms
+                      RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW))
+"""
+
+THROUGHPUT_FROM_COUNTERS_SQL = _TYPED_RATES_SQL.format(secs="30.0", reach=29999) + """
+, g AS (SELECT instance, sample_ms,
+               coalesce(sum(rate) FILTER (WHERE tx_type = 'normal'), 0.0) AS normal_tps,
+               coalesce(sum(rate) FILTER (WHERE tx_type <> 'normal'), 0.0) AS anomalous_tps
+        FROM r GROUP BY instance, sample_ms)
+SELECT instance, sample_ms, normal_tps, anomalous_tps, normal_tps + anomalous_tps AS total_tps,
+       (normal_tps + anomalous_tps >= 500)::INT + (normal_tps + anomalous_tps >= 2000)::INT AS band
+FROM g
+"""
+
+ANOMALY_SHARE_FROM_COUNTERS_SQL = _TYPED_RATES_SQL.format(secs="60.0", reach=59999) + """
+, g AS (SELECT instance, sample_ms, sum(CASE WHEN tx_type <> 'normal' THEN rate ELSE 0.0 END) AS o,
+               sum(rate) AS a FROM r GROUP BY instance, sample_ms),
+s AS (SELECT instance, sample_ms, CASE WHEN a <> 0 THEN 100.0 * o / a END AS share_pct FROM g)
+SELECT instance, sample_ms, share_pct,
+       CASE WHEN share_pct IS NOT NULL THEN (share_pct >= 15)::INT + (share_pct >= 30)::INT END AS band
+FROM s
+"""

@@ -246,3 +246,149 @@ def account_risk_profile(alerts: DataFrame, clean: DataFrame) -> DataFrame:
     return out.withColumn(
         "alert_share", F.col("alerts") / (F.col("alerts") + F.col("clean_rows"))
     ).orderBy(F.desc("alerts"), F.asc("account_id"))
+
+
+# -- reference SQL ------------------------------------------------------------
+# Each report stated in plain SQL over tables named ``fraud_records`` and
+# ``valid_transactions`` (DuckDB dialect), used by the tests as an
+# independent statement of what the report returns.  ``as_of`` is the newest
+# ``created_at`` of the alert table; times are compared and bucketed in UTC.
+
+FRAUD_SUMMARY_BY_TYPE_SQL = """
+SELECT fraud_type, count(*)::BIGINT AS total_frauds, avg(risk_score) AS avg_risk_score,
+       max(risk_score) AS max_risk_score, sum(abs(amount)) AS total_amount_blocked,
+       timezone('UTC', min(created_at)) AS first_seen, timezone('UTC', max(created_at)) AS last_seen
+FROM fraud_records GROUP BY fraud_type ORDER BY total_frauds DESC, fraud_type
+"""
+
+FRAUD_BY_ACCOUNT_SQL = """
+SELECT account_id, count(*)::BIGINT AS fraud_count, max(risk_score) AS max_risk,
+       sum(abs(amount)) AS total_flagged_amount,
+       list_sort(list_distinct(list(fraud_type))) AS fraud_types,
+       timezone('UTC', max(created_at)) AS last_fraud_at
+FROM fraud_records GROUP BY account_id ORDER BY fraud_count DESC, account_id NULLS LAST
+"""
+
+HOURLY_FRAUD_STATS_SQL = """
+SELECT date_trunc('minute', timezone('UTC', created_at)) AS minute_bucket, count(*)::BIGINT AS fraud_count,
+       count(DISTINCT account_id)::BIGINT AS unique_accounts, avg(risk_score) AS avg_risk,
+       sum(abs(amount)) AS amount_blocked
+FROM fraud_records
+WHERE created_at >= (SELECT max(created_at) FROM fraud_records) - INTERVAL 24 HOUR
+GROUP BY 1 ORDER BY 1
+"""
+
+TRANSACTION_HEALTH_SQL = """
+WITH a AS (SELECT max(created_at) AS m FROM fraud_records)
+SELECT (SELECT count(*) FROM fraud_records, a WHERE created_at >= a.m - INTERVAL 1 HOUR)::BIGINT AS frauds_last_hour,
+       (SELECT count(*) FROM valid_transactions, a WHERE created_at >= a.m - INTERVAL 1 HOUR)::BIGINT AS valid_last_hour,
+       (SELECT avg(risk_score) FROM fraud_records, a WHERE created_at >= a.m - INTERVAL 1 HOUR) AS avg_risk_last_hour,
+       (SELECT timezone('UTC', m) FROM a) AS last_fraud_detected
+"""
+
+TOTAL_FRAUDS_SQL = "SELECT count(*)::BIGINT AS value FROM fraud_records"
+
+TOTAL_VALID_SQL = "SELECT count(*)::BIGINT AS value FROM valid_transactions"
+
+RECENT_AVG_RISK_SQL = """
+WITH s AS (
+  SELECT sum(risk_score) AS t, count(risk_score) AS n FROM fraud_records
+  WHERE created_at >= (SELECT max(created_at) FROM fraud_records) - INTERVAL 5 MINUTE),
+r AS (SELECT CASE WHEN n > 0 THEN sign(t) * ((abs(t) * 20 + n) // (2 * n)) / 10.0 END AS avg_risk FROM s)
+SELECT avg_risk::DOUBLE AS avg_risk,
+       CASE WHEN avg_risk IS NOT NULL THEN (avg_risk >= 50)::INT + (avg_risk >= 80)::INT END AS band
+FROM r
+"""
+
+FRAUDS_PER_MINUTE_SQL = """
+WITH a AS (SELECT max(created_at) AS m FROM fraud_records)
+SELECT date_trunc('minute', timezone('UTC', created_at)) AS time, fraud_type AS metric, count(*)::BIGINT AS value
+FROM fraud_records, a WHERE created_at BETWEEN a.m - INTERVAL 30 MINUTE AND a.m
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FRAUD_DISTRIBUTION_SQL = """
+SELECT fraud_type AS metric, count(*)::BIGINT AS value FROM fraud_records GROUP BY 1 ORDER BY value DESC, metric
+"""
+
+FRAUD_TYPES_LAST_HOUR_SQL = """
+SELECT fraud_type AS metric, count(*)::BIGINT AS value FROM fraud_records
+WHERE created_at >= (SELECT max(created_at) FROM fraud_records) - INTERVAL 1 HOUR
+GROUP BY 1 ORDER BY value DESC, metric
+"""
+
+RISK_TIMELINE_SQL = """
+WITH a AS (SELECT max(created_at) AS m FROM fraud_records)
+SELECT date_trunc('minute', timezone('UTC', created_at)) AS time, avg(risk_score) AS avg_risk,
+       max(risk_score) AS max_risk, min(risk_score) AS min_risk
+FROM fraud_records, a WHERE created_at BETWEEN a.m - INTERVAL 30 MINUTE AND a.m
+GROUP BY 1 ORDER BY 1
+"""
+
+TOP_ACCOUNTS_SQL = """
+SELECT account_id, count(*)::BIGINT AS fraud_count, max(risk_score) AS max_risk,
+       round(sum(abs(amount))::DECIMAL(38, 10), 2)::DOUBLE AS total_blocked_usd,
+       array_to_string(list_sort(list_distinct(list(fraud_type))), ', ') AS fraud_types
+FROM fraud_records GROUP BY account_id ORDER BY fraud_count DESC, account_id NULLS LAST LIMIT 10
+"""
+
+FRAUD_BY_CURRENCY_SQL = """
+SELECT coalesce(currency, 'UNKNOWN') AS currency, count(*)::BIGINT AS count,
+       round(sum(abs(amount))::DECIMAL(38, 10), 2)::DOUBLE AS total_amount
+FROM fraud_records GROUP BY 1 ORDER BY count DESC, currency
+"""
+
+FRAUD_STATS_SQL = """
+SELECT fraud_type, count(*)::BIGINT AS count,
+       (CASE WHEN count(risk_score) > 0 THEN sign(sum(risk_score)) * ((abs(sum(risk_score)) * 20 + count(risk_score))
+             // (2 * count(risk_score))) / 10.0 END)::DOUBLE AS avg_risk
+FROM fraud_records GROUP BY fraud_type ORDER BY count DESC, fraud_type
+"""
+
+VALID_STATS_SQL = """
+SELECT count(*)::BIGINT AS total_valid, round(avg(amount)::DECIMAL(38, 10), 2)::DOUBLE AS avg_amount,
+       timezone('UTC', max(created_at)) AS last_processed
+FROM valid_transactions
+"""
+
+LATEST_ALERTS_SQL = """
+SELECT fraud_id, transaction_id, account_id, amount, currency, merchant, fraud_type, fraud_reason, risk_score,
+       detected_at
+FROM fraud_records ORDER BY created_at DESC NULLS FIRST, fraud_id LIMIT 50
+"""
+
+RECENT_FRAUDS_SQL = """
+SELECT fraud_id, account_id, amount, fraud_type, risk_score, detected_at
+FROM fraud_records ORDER BY created_at DESC NULLS FIRST, fraud_id LIMIT 20
+"""
+
+ALERT_RISK_BANDS_SQL = """
+SELECT CASE WHEN risk_score IS NOT NULL
+            THEN (risk_score >= 40)::INT + (risk_score >= 70)::INT + (risk_score >= 90)::INT END AS band,
+       count(*)::BIGINT AS alerts, min(risk_score) AS min_risk, max(risk_score) AS max_risk
+FROM fraud_records GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+ALERTS_VS_CLEAN_PER_MINUTE_SQL = """
+WITH u AS (
+  SELECT date_trunc('minute', timezone('UTC', created_at)) AS minute, 1 AS a, 0 AS c
+  FROM fraud_records WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT date_trunc('minute', timezone('UTC', created_at)), 0, 1
+  FROM valid_transactions WHERE created_at IS NOT NULL),
+g AS (SELECT minute, sum(a)::BIGINT AS alerts, sum(c)::BIGINT AS clean_rows FROM u GROUP BY minute)
+SELECT minute, alerts, clean_rows, 100.0 * alerts / (alerts + clean_rows) AS share_pct,
+       (100.0 * alerts / (alerts + clean_rows) >= 15)::INT + (100.0 * alerts / (alerts + clean_rows) >= 30)::INT AS band
+FROM g ORDER BY minute
+"""
+
+ACCOUNT_RISK_PROFILE_SQL = """
+WITH u AS (
+  SELECT account_id, 1 AS a, 0 AS c, risk_score AS r, abs(amount) AS f, NULL::DOUBLE AS k
+  FROM fraud_records WHERE account_id IS NOT NULL
+  UNION ALL
+  SELECT account_id, 0, 1, NULL, NULL, amount FROM valid_transactions WHERE account_id IS NOT NULL)
+SELECT account_id, sum(a)::BIGINT AS alerts, sum(c)::BIGINT AS clean_rows, max(r) AS max_risk,
+       sum(f) AS flagged_amount, sum(k) AS clean_amount, sum(a) / (sum(a) + sum(c)) AS alert_share
+FROM u GROUP BY account_id ORDER BY alerts DESC, account_id
+"""

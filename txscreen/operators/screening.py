@@ -276,3 +276,116 @@ def velocity_hot_accounts(counts: DataFrame, cfg: ScreenConfig = ScreenConfig(),
         F.max("tx_count_window").alias("peak_count"),
         F.min(F.when(over, F.col("arrival_ms"))).alias("first_alert_ms"),
     ).orderBy(F.desc("velocity_alerts"), F.asc("account_id")).limit(n)
+
+
+# -- reference SQL ------------------------------------------------------------
+# The screen stated in plain SQL over a table named ``tx_backfill`` (DuckDB
+# dialect): one row per record, nulls filled, the eleven flags, then the
+# alert type, score and velocity count.  The tests compare the operators
+# with these statements.  RE2 has no Unicode ``\s``, so the white-space
+# class of the blank-merchant rule is spelled out.
+
+_FLAGGED_SQL = r"""
+WITH d AS (SELECT * FROM tx_backfill QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+n AS (
+  SELECT record_id, arrival_ms,
+         coalesce(transaction_id, '') AS transaction_id, coalesce(account_id, '') AS account_id,
+         CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount,
+         coalesce(currency, '') AS currency, coalesce(merchant, '') AS merchant,
+         coalesce(merchant_category, '') AS merchant_category, coalesce(ts, 0) AS ts,
+         coalesce(location_country, '') AS location_country, coalesce(card_type, '') AS card_type,
+         coalesce(is_online, false) AS is_online
+  FROM d),
+f AS (
+  SELECT *,
+    transaction_id = '' OR account_id = '' AS flag_missing_fields,
+    starts_with(account_id, 'ACC_BLACKLIST_') AS flag_blacklisted,
+    amount <= 0 AS flag_negative_amount,
+    length(account_id) < 3 OR regexp_matches(account_id, '[ !"#$%&''()*+,/:;<=>?@\[\\\]^`{|}~]') AS flag_invalid_account_fmt,
+    amount BETWEEN 9000.0 AND 9999.99 AS flag_structuring,
+    amount > 10000.0 AS flag_high_amount,
+    upper(currency) NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'CAD', 'AUD', 'CHF', 'CNY', 'AED', 'IRR', 'TRY', 'SAR',
+                            'SGD', 'HKD', 'NOK', 'SEK', 'DKK', 'NZD') AS flag_invalid_currency,
+    regexp_full_match(merchant, '[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')
+      OR contains(lower(merchant), 'casino') OR contains(lower(merchant), 'gambling')
+      OR contains(lower(merchant), 'lottery') OR contains(lower(merchant), 'bitcoin')
+      OR contains(lower(merchant), 'crypto') OR contains(lower(merchant), 'adult')
+      OR contains(lower(merchant), 'pawn') OR contains(lower(merchant), 'payday')
+      OR contains(lower(merchant), 'loan shark') AS flag_suspicious_merchant,
+    ts > arrival_ms + 300000 AS flag_future_timestamp,
+    is_online AND amount IN (500.0, 1000.0, 2000.0, 3000.0, 5000.0, 10000.0) AS flag_round_online,
+    ts < arrival_ms - 3600000 AS flag_late_transaction
+  FROM n)
+"""
+
+FLAG_TRANSACTIONS_SQL = _FLAGGED_SQL + """
+SELECT record_id, flag_missing_fields, flag_blacklisted, flag_negative_amount, flag_invalid_account_fmt,
+       flag_structuring, flag_high_amount, flag_invalid_currency, flag_suspicious_merchant,
+       flag_future_timestamp, flag_round_online, flag_late_transaction
+FROM f
+"""
+
+_ANY_FLAG = """(flag_missing_fields OR flag_blacklisted OR flag_negative_amount OR flag_invalid_account_fmt
+  OR flag_structuring OR flag_high_amount OR flag_invalid_currency OR flag_suspicious_merchant
+  OR flag_future_timestamp OR flag_round_online OR flag_late_transaction)"""
+
+_SCORES = """CASE WHEN flag_missing_fields THEN 95 END, CASE WHEN flag_blacklisted THEN 100 END,
+  CASE WHEN flag_negative_amount THEN 90 END, CASE WHEN flag_invalid_account_fmt THEN 85 END,
+  CASE WHEN flag_structuring THEN 80 END, CASE WHEN flag_high_amount THEN 75 END,
+  CASE WHEN flag_invalid_currency THEN 70 END, CASE WHEN flag_suspicious_merchant THEN 65 END,
+  CASE WHEN flag_future_timestamp THEN 60 END, CASE WHEN flag_round_online THEN 55 END,
+  CASE WHEN flag_late_transaction THEN 40 END"""
+
+RULE_ALERTS_SQL = _FLAGGED_SQL + f"""
+SELECT record_id,
+  CASE WHEN flag_missing_fields THEN 'MISSING_REQUIRED_FIELDS' WHEN flag_blacklisted THEN 'BLACKLISTED_ACCOUNT'
+       WHEN flag_negative_amount THEN 'INVALID_AMOUNT' WHEN flag_invalid_account_fmt THEN 'INVALID_ACCOUNT_FORMAT'
+       WHEN flag_structuring THEN 'STRUCTURING' WHEN flag_high_amount THEN 'HIGH_AMOUNT'
+       WHEN flag_invalid_currency THEN 'INVALID_CURRENCY' WHEN flag_suspicious_merchant THEN 'SUSPICIOUS_MERCHANT'
+       WHEN flag_future_timestamp THEN 'FUTURE_TIMESTAMP' WHEN flag_round_online THEN 'ROUND_NUMBER_ONLINE'
+       ELSE 'LATE_TRANSACTION' END AS fraud_type,
+  least({_SCORES}) AS risk_score,
+  greatest({_SCORES}) AS risk_score_highest,
+  (flag_missing_fields::INT + flag_blacklisted::INT + flag_negative_amount::INT + flag_invalid_account_fmt::INT
+   + flag_structuring::INT + flag_high_amount::INT + flag_invalid_currency::INT + flag_suspicious_merchant::INT
+   + flag_future_timestamp::INT + flag_round_online::INT + flag_late_transaction::INT) AS flag_count
+FROM f WHERE {_ANY_FLAG}
+"""
+
+CLEAN_ROWS_SQL = _FLAGGED_SQL + f"""
+SELECT record_id, transaction_id, account_id, amount, currency, merchant, merchant_category, location_country,
+       card_type, is_online, strftime(make_timestamp(arrival_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS processed_at,
+       ts, make_timestamp(arrival_ms * 1000) AS created_at
+FROM f WHERE NOT {_ANY_FLAG}
+"""
+
+VELOCITY_COUNTS_SQL = _FLAGGED_SQL + """
+, e AS (SELECT record_id, account_id, arrival_ms FROM f WHERE NOT flag_missing_fields AND NOT flag_negative_amount)
+SELECT x.record_id, x.account_id, x.arrival_ms, count(*)::BIGINT AS tx_count_window
+FROM e x JOIN e y ON x.account_id = y.account_id AND y.arrival_ms BETWEEN x.arrival_ms - 60000 AND x.arrival_ms
+GROUP BY x.record_id, x.account_id, x.arrival_ms
+"""
+
+VELOCITY_ALERTS_SQL = """
+WITH v AS (""" + VELOCITY_COUNTS_SQL + """)
+SELECT record_id, account_id, tx_count_window, 'VELOCITY_FRAUD' AS fraud_type, 85 AS risk_score,
+       'Account ' || account_id || ' made ' || tx_count_window || ' transactions within 60s (limit=5)' AS fraud_reason
+FROM v WHERE tx_count_window > 5
+"""
+
+VELOCITY_HOT_ACCOUNTS_SQL = """
+WITH v AS (""" + VELOCITY_COUNTS_SQL + """)
+SELECT account_id, count(*)::BIGINT AS eligible_rows, count(*) FILTER (WHERE tx_count_window > 5)::BIGINT AS velocity_alerts,
+       max(tx_count_window) AS peak_count, min(arrival_ms) FILTER (WHERE tx_count_window > 5) AS first_alert_ms
+FROM v GROUP BY account_id ORDER BY velocity_alerts DESC, account_id LIMIT 20
+"""
+
+WATCHLIST_SCREEN_SQL = """
+WITH d AS (SELECT record_id, any_value(account_id) AS account_id FROM tx_backfill GROUP BY record_id),
+w AS (SELECT account_id, list_sort(list_distinct(list(list_name))) AS names
+      FROM account_watchlist WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT d.record_id, d.account_id,
+       coalesce(len(w.names), 0) > 0 OR coalesce(starts_with(d.account_id, 'ACC_BLACKLIST_'), false) AS listed,
+       coalesce(w.names, []::VARCHAR[]) AS list_names
+FROM d LEFT JOIN w ON d.account_id = w.account_id
+"""
