@@ -28,7 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            # pandas shows a missing number as NaN; results here never hold a real NaN.
+            return None
         if v.is_integer() and abs(v) < 2 ** 53:
             return int(v)
         return round(v, 6)

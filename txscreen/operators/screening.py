@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscreen.config import VELOCITY_FRAUD, ScreenConfig
+from txscreen.config import VELOCITY_FRAUD, ScreenConfig, number_text
 from txscreen.functions import scoring
 from txscreen.functions.rules import FLAG_COLUMNS, rules
 from txscreen.functions.text import stamp
@@ -285,8 +285,48 @@ def velocity_hot_accounts(counts: DataFrame, cfg: ScreenConfig = ScreenConfig(),
 # with these statements.  RE2 has no Unicode ``\s``, so the white-space
 # class of the blank-merchant rule is spelled out.
 
-_FLAGGED_SQL = r"""
-WITH d AS (SELECT * FROM tx_backfill QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+_BACKFILL_ROWS = "SELECT * FROM tx_backfill QUALIFY row_number() OVER (PARTITION BY record_id) = 1"
+
+_NUMBER_TEXT_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _json_field(name: str) -> str:
+    return f"json_extract_string(value, '$.{name}') AS {name}"
+
+
+# Accepted messages of ``tx_wire`` decoded to typed rows, one per record.
+WIRE_ROWS = f"""
+SELECT record_id, epoch_ms(broker_ts) AS arrival_ms,
+  {_json_field('transaction_id')}, {_json_field('account_id')},
+  CASE WHEN json_type(value, '$.amount') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+         THEN json_extract(value, '$.amount')::DOUBLE
+       WHEN json_type(value, '$.amount') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(value, '$.amount'), '{_NUMBER_TEXT_RE}')
+         THEN TRY_CAST(json_extract_string(value, '$.amount') AS DOUBLE) END AS amount,
+  {_json_field('currency')}, {_json_field('merchant')}, {_json_field('merchant_category')},
+  CASE WHEN json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT', 'HUGEINT')
+         THEN TRY_CAST(json_extract(value, '$.ts') AS BIGINT)
+       WHEN json_type(value, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.ts'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) END AS ts,
+  {_json_field('location_country')}, {_json_field('location_city')}, {_json_field('ip_address')},
+  {_json_field('device_id')}, {_json_field('card_type')},
+  CASE WHEN json_type(value, '$.is_online') = 'BOOLEAN' THEN json_extract(value, '$.is_online')::BOOLEAN END AS is_online
+FROM (SELECT * FROM tx_wire QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+WHERE coalesce(try(json_type(value)) = 'OBJECT', false)
+"""
+
+PARSE_WIRE_SQL = WIRE_ROWS
+
+DEAD_LETTER_WIRE_SQL = """
+SELECT record_id, "partition", "offset", msg_key, value, timezone('UTC', broker_ts) AS broker_ts
+FROM (SELECT * FROM tx_wire QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+WHERE NOT coalesce(try(json_type(value)) = 'OBJECT', false)
+"""
+
+
+def _flagged_sql(rows: str = _BACKFILL_ROWS, high: float = 10000.0, late_ms: int = 3_600_000) -> str:
+    return r"""
+WITH d AS (""" + rows + r"""),
 n AS (
   SELECT record_id, arrival_ms,
          coalesce(transaction_id, '') AS transaction_id, coalesce(account_id, '') AS account_id,
@@ -303,7 +343,7 @@ f AS (
     amount <= 0 AS flag_negative_amount,
     length(account_id) < 3 OR regexp_matches(account_id, '[ !"#$%&''()*+,/:;<=>?@\[\\\]^`{|}~]') AS flag_invalid_account_fmt,
     amount BETWEEN 9000.0 AND 9999.99 AS flag_structuring,
-    amount > 10000.0 AS flag_high_amount,
+    amount > """ + repr(float(high)) + r""" AS flag_high_amount,
     upper(currency) NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'CAD', 'AUD', 'CHF', 'CNY', 'AED', 'IRR', 'TRY', 'SAR',
                             'SGD', 'HKD', 'NOK', 'SEK', 'DKK', 'NZD') AS flag_invalid_currency,
     regexp_full_match(merchant, '[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')
@@ -314,10 +354,13 @@ f AS (
       OR contains(lower(merchant), 'loan shark') AS flag_suspicious_merchant,
     ts > arrival_ms + 300000 AS flag_future_timestamp,
     is_online AND amount IN (500.0, 1000.0, 2000.0, 3000.0, 5000.0, 10000.0) AS flag_round_online,
-    ts < arrival_ms - 3600000 AS flag_late_transaction
+    ts < arrival_ms - """ + str(int(late_ms)) + r""" AS flag_late_transaction
   FROM n)
 """
 
+
+_FLAGGED_SQL = _flagged_sql()
+
 FLAG_TRANSACTIONS_SQL = _FLAGGED_SQL + """
 SELECT record_id, flag_missing_fields, flag_blacklisted, flag_negative_amount, flag_invalid_account_fmt,
        flag_structuring, flag_high_amount, flag_invalid_currency, flag_suspicious_merchant,
@@ -389,3 +432,141 @@ SELECT d.record_id, d.account_id,
        coalesce(w.names, []::VARCHAR[]) AS list_names
 FROM d LEFT JOIN w ON d.account_id = w.account_id
 """
+
+
+def _double_text_sql(c: str) -> str:
+    """SQL text of a double as Spark writes it: plain from 1e-3 to 1e7, else ``d.dddE±n``."""
+    digits = (f"regexp_replace(regexp_replace(regexp_replace(regexp_replace(abs({c})::VARCHAR, '[eE].*$', ''), "
+              f"'\\.', ''), '^0+', ''), '0+$', '')")
+    sci = (f"(CASE WHEN {c} < 0 THEN '-' ELSE '' END) || substr({digits}, 1, 1) || '.' || "
+           f"(CASE WHEN length({digits}) > 1 THEN substr({digits}, 2) ELSE '0' END) || 'E' || "
+           f"floor(log10(abs({c})))::INT::VARCHAR")
+    return f"(CASE WHEN {c} = 0 OR (abs({c}) >= 0.001 AND abs({c}) < 10000000) THEN {c}::VARCHAR ELSE {sci} END)"
+
+
+def _alert_id_sql(branch: str) -> str:
+    h = f"md5(record_id::VARCHAR || ':{branch}')"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+            f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+
+
+def _screen_sql(rows: str = _BACKFILL_ROWS, high: float = 10000.0, late_hours: float = 1, window_s: int = 60,
+                max_tx: int = 5) -> str:
+    amt = _double_text_sql("amount")
+    unit = "hour" if float(late_hours) == 1 else "hours"
+    late_text = f"Late transaction: older than {number_text(late_hours)} {unit}, ts="
+    return _flagged_sql(rows, high, int(round(float(late_hours) * 3_600_000))) + f"""
+, e AS (SELECT record_id, account_id, arrival_ms FROM f WHERE NOT flag_missing_fields AND NOT flag_negative_amount),
+v AS (SELECT x.record_id, count(*)::BIGINT AS c
+      FROM e x JOIN e y ON x.account_id = y.account_id
+       AND y.arrival_ms BETWEEN x.arrival_ms - {int(window_s) * 1000} AND x.arrival_ms
+      GROUP BY x.record_id),
+r AS (
+  SELECT f.*, v.c,
+    CASE WHEN flag_missing_fields THEN 'MISSING_REQUIRED_FIELDS' WHEN flag_blacklisted THEN 'BLACKLISTED_ACCOUNT'
+         WHEN flag_negative_amount THEN 'INVALID_AMOUNT' WHEN flag_invalid_account_fmt THEN 'INVALID_ACCOUNT_FORMAT'
+         WHEN flag_structuring THEN 'STRUCTURING' WHEN flag_high_amount THEN 'HIGH_AMOUNT'
+         WHEN flag_invalid_currency THEN 'INVALID_CURRENCY' WHEN flag_suspicious_merchant THEN 'SUSPICIOUS_MERCHANT'
+         WHEN flag_future_timestamp THEN 'FUTURE_TIMESTAMP' WHEN flag_round_online THEN 'ROUND_NUMBER_ONLINE'
+         WHEN flag_late_transaction THEN 'LATE_TRANSACTION' END AS rule_type,
+    CASE WHEN flag_missing_fields THEN 'Missing transaction_id or account_id'
+         WHEN flag_blacklisted THEN 'Blacklisted account: ' || account_id
+         WHEN flag_negative_amount THEN 'Invalid amount: ' || {amt}
+         WHEN flag_invalid_account_fmt THEN 'Malformed account ID: ' || account_id
+         WHEN flag_structuring THEN 'Structuring: amount ' || {amt} || ' just below 10000 threshold'
+         WHEN flag_high_amount THEN 'Amount ' || {amt} || ' exceeds high-value threshold of {number_text(high)}'
+         WHEN flag_invalid_currency THEN 'Unknown currency code: ' || currency
+         WHEN flag_suspicious_merchant THEN 'Suspicious merchant: ' || merchant
+         WHEN flag_future_timestamp THEN 'Future timestamp detected: ts=' || ts::VARCHAR
+         WHEN flag_round_online THEN 'Suspicious round amount ' || {amt} || ' in online transaction'
+         WHEN flag_late_transaction THEN '{late_text}' || ts::VARCHAR END AS rule_reason,
+    least({_SCORES}) AS rule_score,
+    strftime(make_timestamp(arrival_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS detected_at,
+    make_timestamp(arrival_ms * 1000) AS created_at
+  FROM f LEFT JOIN v USING (record_id))
+SELECT record_id, {_alert_id_sql('rule')} AS fraud_id, transaction_id, account_id, amount, currency, merchant,
+       rule_type AS fraud_type, rule_reason AS fraud_reason, detected_at, rule_score AS risk_score,
+       ts AS original_ts, created_at
+FROM r WHERE rule_type IS NOT NULL
+UNION ALL
+SELECT record_id, {_alert_id_sql('velocity')}, transaction_id, account_id, amount, currency, merchant,
+       'VELOCITY_FRAUD', 'Account ' || account_id || ' made ' || c::VARCHAR
+         || ' transactions within {int(window_s)}s (limit={int(max_tx)})',
+       detected_at, 85, ts, created_at
+FROM r WHERE c > {int(max_tx)}
+"""
+
+
+SCREEN_BACKFILL_SQL = _screen_sql()
+
+SCREEN_BACKFILL_CUSTOM_SETTINGS_SQL = _screen_sql(high=5000, late_hours=2, window_s=30, max_tx=3)
+
+SCREEN_WIRE_BATCH_SQL = _screen_sql(WIRE_ROWS)
+
+EXPLAIN_RULE_ALERTS_SQL = ("SELECT record_id, fraud_type, fraud_reason FROM (" + SCREEN_BACKFILL_SQL
+                           + ") WHERE fraud_type <> 'VELOCITY_FRAUD'")
+
+BACKFILL_ALERT_SUMMARY_SQL = """
+SELECT fraud_type, count(*)::BIGINT AS total_frauds, avg(risk_score) AS avg_risk_score,
+       max(risk_score) AS max_risk_score, sum(abs(amount)) AS total_amount_blocked,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM (""" + SCREEN_BACKFILL_SQL + """) GROUP BY fraud_type ORDER BY total_frauds DESC, fraud_type
+"""
+
+SINK_WIDTH_VIOLATIONS_SQL = """
+WITH a AS (""" + SCREEN_BACKFILL_SQL + """),
+c AS (""" + CLEAN_ROWS_SQL + """),
+lens AS (
+  SELECT record_id, 'fraud_records' AS table_name, fraud_type, k.column_name, k.length, k.width
+  FROM a, (VALUES ('transaction_id', length(a.transaction_id), 36), ('account_id', length(a.account_id), 100),
+                  ('currency', length(a.currency), 10), ('merchant', length(a.merchant), 255),
+                  ('fraud_type', length(a.fraud_type), 50), ('detected_at', length(a.detected_at), 50))
+       AS k(column_name, length, width)
+  UNION ALL
+  SELECT record_id, 'valid_transactions', 'CLEAN', k.column_name, k.length, k.width
+  FROM c, (VALUES ('transaction_id', length(c.transaction_id), 36), ('account_id', length(c.account_id), 100),
+                  ('currency', length(c.currency), 10), ('merchant', length(c.merchant), 255),
+                  ('merchant_category', length(c.merchant_category), 100),
+                  ('location_country', length(c.location_country), 10), ('card_type', length(c.card_type), 20),
+                  ('processed_at', length(c.processed_at), 50)) AS k(column_name, length, width))
+SELECT record_id, table_name, fraud_type, column_name, length::INT AS length FROM lens WHERE length > width
+"""
+
+UPSERT_CLEAN_ROWS_SQL = """
+WITH c AS (""" + CLEAN_ROWS_SQL + """),
+latest AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY transaction_id
+                                                     ORDER BY created_at DESC, record_id DESC) = 1),
+first AS (SELECT transaction_id, min(created_at) AS first_at FROM c GROUP BY transaction_id)
+SELECT coalesce(n.transaction_id, v.transaction_id) AS transaction_id,
+       CASE WHEN n.transaction_id IS NULL THEN v.account_id ELSE n.account_id END AS account_id,
+       CASE WHEN n.transaction_id IS NULL THEN v.amount ELSE n.amount END AS amount,
+       CASE WHEN n.transaction_id IS NULL THEN v.currency ELSE n.currency END AS currency,
+       CASE WHEN n.transaction_id IS NULL THEN v.merchant ELSE n.merchant END AS merchant,
+       CASE WHEN n.transaction_id IS NULL THEN v.merchant_category ELSE n.merchant_category END AS merchant_category,
+       CASE WHEN n.transaction_id IS NULL THEN v.location_country ELSE n.location_country END AS location_country,
+       CASE WHEN n.transaction_id IS NULL THEN v.card_type ELSE n.card_type END AS card_type,
+       CASE WHEN n.transaction_id IS NULL THEN v.is_online ELSE n.is_online END AS is_online,
+       CASE WHEN n.transaction_id IS NULL THEN v.processed_at ELSE n.processed_at END AS processed_at,
+       CASE WHEN n.transaction_id IS NULL THEN v.ts ELSE n.ts END AS ts,
+       CASE WHEN v.transaction_id IS NOT NULL THEN timezone('UTC', v.created_at) ELSE fi.first_at END AS created_at
+FROM valid_transactions v
+FULL OUTER JOIN latest n ON v.transaction_id = n.transaction_id
+LEFT JOIN first fi ON fi.transaction_id = n.transaction_id
+"""
+
+UPSERT_ALERT_RECORDS_SQL = """
+WITH n AS (""" + SCREEN_BACKFILL_SQL + """)
+SELECT coalesce(n.fraud_id, o.fraud_id) AS fraud_id,
+       CASE WHEN n.fraud_id IS NULL THEN o.transaction_id ELSE n.transaction_id END AS transaction_id,
+       CASE WHEN n.fraud_id IS NULL THEN o.account_id ELSE n.account_id END AS account_id,
+       CASE WHEN n.fraud_id IS NULL THEN o.amount ELSE n.amount END AS amount,
+       CASE WHEN n.fraud_id IS NULL THEN o.currency ELSE n.currency END AS currency,
+       CASE WHEN n.fraud_id IS NULL THEN o.merchant ELSE n.merchant END AS merchant,
+       CASE WHEN n.fraud_id IS NULL THEN o.fraud_type ELSE n.fraud_type END AS fraud_type,
+       CASE WHEN n.fraud_id IS NULL THEN o.fraud_reason ELSE n.fraud_reason END AS fraud_reason,
+       CASE WHEN n.fraud_id IS NULL THEN o.detected_at ELSE n.detected_at END AS detected_at,
+       CASE WHEN n.fraud_id IS NULL THEN o.risk_score ELSE n.risk_score END AS risk_score,
+       CASE WHEN n.fraud_id IS NULL THEN o.original_ts ELSE n.original_ts END AS original_ts,
+       CASE WHEN o.fraud_id IS NOT NULL THEN timezone('UTC', o.created_at) ELSE n.created_at END AS created_at
+FROM fraud_records o FULL OUTER JOIN n ON o.fraud_id = n.fraud_id
+"""
