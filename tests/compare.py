@@ -30,10 +30,10 @@ def _norm(v):
         if math.isnan(v):
             # pandas shows a missing number as NaN; results here never hold a real NaN.
             return None
-        v = float(f"{v:.9g}")
         if v.is_integer() and abs(v) < 2 ** 53:
             return int(v)
-        return v
+        v = float(f"{v:.9g}")
+        return int(v) if v.is_integer() else v
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, np.ndarray):
