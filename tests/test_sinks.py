@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import multiset_diff
+
 from txscreen.operators import screening as S
 from txscreen.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from txscreen.sources import sinks as K
@@ -74,7 +76,8 @@ def test_transaction_messages_round_trip(spark, sf001):
     back = parse_wire(wire).drop("record_id", "arrival_ms")
     orig = tx.select(*[F.when(~F.isnan("amount"), F.col("amount")).alias("amount") if c == "amount" else F.col(c)
                        for c in back.columns])
-    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+    only_back, only_orig = multiset_diff(back.toPandas(), orig.toPandas())
+    assert not only_back and not only_orig, (only_back[:3], only_orig[:3])
 
 
 def test_alert_messages_decode_to_alerts(spark, sf0001):
