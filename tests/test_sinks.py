@@ -88,3 +88,17 @@ def test_alert_messages_decode_to_alerts(spark, sf0001):
     assert {d["fraud_id"] for d in decoded} == {r.fraud_id for r in alerts.collect()}
     assert set(decoded[0]) == {"fraud_id", "transaction_id", "account_id", "amount", "currency", "merchant",
                                "fraud_type", "fraud_reason", "detected_at", "risk_score", "original_ts"}
+
+
+def test_batch_job_rerun_changes_no_sink(spark, sf0001):
+    from txscreen.plans.screen_job import run_screen_batch
+
+    wire = spark.read.parquet(os.path.join(sf0001, "tx_wire.parquet"))
+    root = fresh_dir(spark, "test-batch-job")
+    sinks = run_screen_batch(spark, wire, root)
+    first = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
+             spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
+    sinks = run_screen_batch(spark, wire, root)
+    again = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
+             spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
+    assert first == again and first[0] > 0 and first[2] > 0

@@ -31,10 +31,6 @@ def is_json_object(value="value") -> Column:
     return F.coalesce(F.json_object_keys(v).isNotNull() & v.rlike(r"\}\s*$"), F.lit(False))
 
 
-def _payload(value: Column, spark: SparkSession | None) -> Column:
-    return F.from_json(value, WIRE_PAYLOAD)
-
-
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the 13 typed transaction fields decoded from ``value``."""
     p = F.from_json(F.col(value), WIRE_PAYLOAD)
