@@ -32,27 +32,31 @@ def is_json_object(value="value") -> Column:
 
 
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the 13 typed transaction fields decoded from ``value``."""
-    p = F.from_json(F.col(value), WIRE_PAYLOAD)
+    """Adds the 13 typed transaction fields decoded from ``value``.
+
+    The payload is parsed once into a struct column; the fields are taken
+    from it in a second projection (the parse is too costly to repeat per
+    field, so Catalyst keeps the two projections apart).
+    """
+    parsed = df.select("*", F.from_json(F.col(value), WIRE_PAYLOAD).alias("_payload"))
+    partial = df.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true")
+    if str(partial).lower() != "true":
+        # Without partial results a quoted boolean would null the whole
+        # record, so the boolean is decoded on its own.
+        parsed = parsed.withColumn("_online", F.from_json(F.col(value), "is_online boolean")["is_online"])
     cols = []
     for name in TRANSACTION_COLUMNS:
-        raw = p[name]
+        raw = F.col("_payload")[name]
         if name == "amount":
             c = F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
         elif name == "ts":
             c = F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
-        elif name == "is_online":
-            c = raw
+        elif name == "is_online" and "_online" in parsed.columns:
+            c = F.col("_online")
         else:
             c = raw
         cols.append(c.alias(name))
-    partial = df.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true")
-    if str(partial).lower() != "true":
-        # Without partial results a quoted boolean would null the whole
-        # record, so the boolean is decoded on its own.
-        cols[TRANSACTION_COLUMNS.index("is_online")] = F.from_json(
-            F.col(value), "is_online boolean")["is_online"].alias("is_online")
-    return df.select("*", *cols)
+    return parsed.select(*[F.col(c) for c in df.columns], *cols)
 
 
 def with_arrival(df: DataFrame, clock: str = "broker_ts") -> DataFrame:
