@@ -50,7 +50,7 @@ def test_bucket_quantiles_equal_brute_force(spark, sf0001):
     samples = samples[samples.series.str.startswith("produce_latency_seconds_bucket")]
     rates = _rates(samples, 60_000)
     rates["le"] = rates.series.str.extract(r'le="([^"]*)"')[0]
-    rates["bound"] = rates.le.map(lambda s: math.inf if s == "+Inf" else float(s))
+    rates["bound"] = rates["le"].map(lambda s: math.inf if s == "+Inf" else float(s))
     want = {}
     for (inst, t), g in rates.groupby(["instance", "sample_ms"]):
         g = g.sort_values("bound")
@@ -84,9 +84,8 @@ def test_sql_functions_match_dataframe_flags(spark, sf001):
 def test_clean_messages_decode_to_clean_rows(spark, sf0001):
     clean = S.clean_rows(S.flag_transactions(spark.read.parquet(os.path.join(sf0001, "tx_backfill.parquet"))))
     msgs = K.clean_messages(clean).collect()
-    rows = {r.transaction_id: r for r in clean.collect()}
-    assert len(msgs) == len(rows) or len(msgs) >= len(rows)
-    for m in msgs:
-        d = json.loads(m.value)
-        r = rows[d["transaction_id"]]
-        assert m.key == r.account_id and d["processed_at"] == r.processed_at and d["amount"] == r.amount
+    fields = ["transaction_id", "account_id", "amount", "currency", "merchant", "merchant_category",
+              "location_country", "card_type", "is_online", "processed_at", "ts"]
+    decoded = sorted((m.key, *[json.loads(m.value)[f] for f in fields]) for m in msgs)
+    want = sorted((r.account_id, *[r[f] for f in fields]) for r in clean.collect())
+    assert decoded == want

@@ -10,9 +10,9 @@ def _plan(df) -> str:
 
 
 def test_batch_screen_has_one_shuffle_and_no_python(spark, sf001):
-    from txscreen.plans import jobs
+    from txscreen.operators import screening as S
 
-    plan = _plan(jobs.screen_backfill(spark, sf001))
+    plan = _plan(S.screen(spark.read.parquet(os.path.join(sf001, "tx_backfill.parquet"))).alerts)
     assert plan.count("Exchange") == 1, plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan

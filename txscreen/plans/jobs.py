@@ -24,18 +24,18 @@ from txscreen.operators import screening as S
 from txscreen.operators import synth as G
 from txscreen.operators.watchlist import watchlist_screen as _watchlist_screen
 from txscreen.sources import sinks as K
-from txscreen.sources.tables import fresh_dir, read_table
+from txscreen.sources.tables import fresh_dir, read_table, spread
 from txscreen.sources.wire import dead_letters, parse_wire as _parse_wire
 
 CUSTOM_SETTINGS = ScreenConfig(high_amount=5000, max_tx=3, window_s=30, late_hours=2)
 
 
 def _backfill(spark, d):
-    return read_table(spark, d, "tx_backfill")
+    return spread(read_table(spark, d, "tx_backfill"))
 
 
 def _wire(spark, d):
-    return read_table(spark, d, "tx_wire")
+    return spread(read_table(spark, d, "tx_wire"))
 
 
 def _alerts(spark, d):
