@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run in DuckDB over the same tables."""
+"""Comparison of Spark results with SQL statements of the results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Metrics without a reference SQL, checked against brute force in pandas."""
+"""Metrics without a SQL statement, checked against brute force in pandas."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same tables."""
+"""Each job equals the SQL statement of its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, data_root, folder, job, sql):
+def test_job_equals_its_sql(spark, data_root, folder, job, sql):
     import os
 
     d = os.path.join(data_root, folder)

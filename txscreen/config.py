@@ -1,7 +1,7 @@
 """Screening settings.
 
 A frozen dataclass holds every threshold, list and score of the screen.
-The defaults reproduce the classic job: high amount 10000, at most 5
+The defaults: high amount 10000, at most 5
 transactions per account in 60 s, transactions older than one hour are
 late.  Operators turn the values into literals, so Catalyst folds them.
 """
@@ -35,9 +35,9 @@ class ScreenConfig:
     """Settings of the screening job.
 
     ``score_mode`` picks how one risk score is derived from several fired
-    rules: ``"lowest"`` reproduces the classic job's behaviour (its score
-    table collapses to the last fired entry, the lowest score), while
-    ``"highest"`` is the documented intent.
+    rules: ``"lowest"`` keeps the smallest fired score, which is what the
+    screen has always stored, while ``"highest"`` keeps the largest, the
+    documented intent of the score.
 
     ``velocity_bucket_s`` is the time slice the velocity count is split into
     so that one busy account spreads over many tasks; it must be at least

@@ -36,8 +36,8 @@ def fraud_reason(cfg: ScreenConfig = ScreenConfig()) -> Column:
 def risk_score(cfg: ScreenConfig = ScreenConfig(), mode: str | None = None) -> Column:
     """One score from the fired rules, 0 when none fires.
 
-    ``lowest`` keeps the smallest fired score (the classic job's effective
-    behaviour); ``highest`` the largest.  ``greatest``/``least`` skip nulls.
+    ``lowest`` keeps the smallest fired score (what the alert table has
+    always held); ``highest`` the largest.  ``greatest``/``least`` skip nulls.
     """
     mode = mode or cfg.score_mode
     parts = [F.when(F.col(r.flag), F.lit(cfg.scores[r.fraud_type])) for r in rules()]

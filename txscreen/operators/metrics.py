@@ -235,7 +235,7 @@ def anomaly_share_from_counters(samples: DataFrame, range_ms: int = 60_000) -> D
         "band", band("share_pct", (15, 30)))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL statements of the results ------------------------------------------------------------
 # The metrics stated in plain SQL over ``produce_log`` and ``counter_samples``
 # (DuckDB dialect), used by the tests as an independent statement of each.
 

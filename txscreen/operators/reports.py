@@ -248,7 +248,7 @@ def account_risk_profile(alerts: DataFrame, clean: DataFrame) -> DataFrame:
     ).orderBy(F.desc("alerts"), F.asc("account_id"))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL statements of the results ------------------------------------------------------------
 # Each report stated in plain SQL over tables named ``fraud_records`` and
 # ``valid_transactions`` (DuckDB dialect), used by the tests as an
 # independent statement of what the report returns.  ``as_of`` is the newest

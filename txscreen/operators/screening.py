@@ -201,8 +201,8 @@ def screen_alerts(counted: DataFrame, cfg: ScreenConfig = ScreenConfig()) -> Dat
     """Rule and velocity alerts of flagged, counted rows, in the alert-table shape.
 
     Both branches come out of one pass: each row emits zero, one or two
-    alert structs, which are then exploded (the union of the two views of
-    the classic job, without reading the rows twice).
+    alert structs, which are then exploded (a union of the rule and
+    velocity alerts that reads the rows once).
     """
     rule = F.when(scoring.any_flag(), _alert_struct(
         "rule", scoring.fraud_type(), scoring.fraud_reason(cfg), scoring.risk_score(cfg)))
@@ -278,7 +278,7 @@ def velocity_hot_accounts(counts: DataFrame, cfg: ScreenConfig = ScreenConfig(),
     ).orderBy(F.desc("velocity_alerts"), F.asc("account_id")).limit(n)
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- SQL statements of the results ------------------------------------------------------------
 # The screen stated in plain SQL over a table named ``tx_backfill`` (DuckDB
 # dialect): one row per record, nulls filled, the eleven flags, then the
 # alert type, score and velocity count.  The tests compare the operators
