@@ -39,3 +39,12 @@ def test_live_reports_equal_batch(spark, sf0001):
     _same(SJ.live_top_accounts(spark, sf0001), R.top_accounts(alerts))
     _same(SJ.live_transaction_health(spark, sf0001), R.transaction_health(alerts, clean))
     _same(SJ.live_throughput_by_type(spark, sf0001), jobs.throughput_by_type(spark, sf0001))
+
+
+def test_live_hourly_stats_equal_batch_after_the_boundary_minute(spark, sf0001):
+    alerts = spark.read.parquet(os.path.join(sf0001, "fraud_records.parquet"))
+    live = SJ.live_hourly_fraud_stats(spark, sf0001)
+    first = live.agg(F.min("minute_bucket")).scalar()
+    batch = R.hourly_fraud_stats(alerts)
+    _same(live.where(F.col("minute_bucket") > first), batch.where(F.col("minute_bucket") > first))
+    assert live.count() >= batch.count()
