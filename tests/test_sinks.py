@@ -22,7 +22,7 @@ def _backfill(spark, d):
 
 def test_clean_upsert_is_idempotent_and_keeps_first_created_at(spark, sf001):
     target = os.path.join(fresh_dir(spark, "test-upsert"), "valid")
-    spark.read.parquet(os.path.join(sf001, "valid_transactions.parquet")).write.parquet(target)
+    K.write_version(spark, target, spark.read.parquet(os.path.join(sf001, "valid_transactions.parquet")))
     new = S.clean_rows(S.flag_transactions(_backfill(spark, sf001)))
     once = K.upsert_clean_table(spark, target, new).toPandas().sort_values("transaction_id", ignore_index=True)
     twice = K.upsert_clean_table(spark, target, new).toPandas().sort_values("transaction_id", ignore_index=True)
@@ -47,7 +47,7 @@ def test_two_rows_one_id_keep_later_values_and_earlier_created_at(spark):
 
 def test_alert_upsert_is_idempotent(spark, sf001):
     target = os.path.join(fresh_dir(spark, "test-alerts"), "alerts")
-    spark.read.parquet(os.path.join(sf001, "fraud_records.parquet")).write.parquet(target)
+    K.write_version(spark, target, spark.read.parquet(os.path.join(sf001, "fraud_records.parquet")))
     new = S.screen(_backfill(spark, sf001)).alerts.drop("record_id")
     a = K.upsert_alert_table(spark, target, new).count()
     b = K.upsert_alert_table(spark, target, new)
@@ -59,11 +59,11 @@ def test_reset_keeps_schema(spark, sf001):
     paths = {}
     for name in ("fraud_records", "valid_transactions"):
         paths[name] = os.path.join(root, name)
-        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(paths[name])
+        K.write_version(spark, paths[name], spark.read.parquet(os.path.join(sf001, f"{name}.parquet")))
     for _ in range(2):
         got = {r.table_name: r.rows_after for r in K.reset_tables(spark, paths).collect()}
         assert got == {"fraud_records": 0, "valid_transactions": 0}
-    assert spark.read.parquet(paths["fraud_records"]).schema.simpleString() == \
+    assert K.read_current(spark, paths["fraud_records"]).schema.simpleString() == \
         spark.createDataFrame([], FRAUD_RECORDS).schema.simpleString()
 
 

@@ -208,8 +208,8 @@ def account_risk_profile(spark, d):
 # -- sinks --------------------------------------------------------------------------
 
 def _copy_table(spark, d, name, target):
-    """Copies a table into the work folder so that it can be changed in place."""
-    read_table(spark, d, name).write.mode("overwrite").parquet(target)
+    """Copies a table into the work folder, as version 0 of a table that can be changed in place."""
+    K.write_version(spark, target, read_table(spark, d, name))
     return target
 
 

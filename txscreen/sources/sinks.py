@@ -3,11 +3,11 @@
 Tables are Parquet folders.  A screening run appends each batch as its own
 ``batch_id`` partition, overwriting only that partition, so a retried batch
 replaces its own output and never duplicates it.  The keyed view of a
-table (latest row per key, first ``created_at``) is computed on read, and
-``compact_*`` folds it back into a plain table.  Upserts into an existing
-table are one union and one keyed aggregate (a single shuffle with
-map-side combine), written in place after a reliable checkpoint cuts the
-lineage from the files being replaced.
+table (latest row per key, first ``created_at``) is computed on read.
+Tables changed in place (upserts, resets) are numbered versions under
+their folder: a change writes the next version and removes no file.  An
+upsert is one union and one keyed aggregate (a single shuffle with
+map-side combine).
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def clean_messages(clean: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, target: str, fmt: str = "json", topic: str | None = None,
-                   compression: str = "lz4", mode: str = "overwrite", **options) -> None:
+                   compression: str = "lz4", mode: str = "errorifexists", **options) -> None:
     """Writes ``(key, value)`` messages to a Kafka topic or a folder of JSON lines."""
     if fmt == "kafka":
         w = messages.write.format("kafka").option("topic", topic).options(**options)
@@ -119,36 +119,65 @@ def merge_alerts(table: DataFrame, new_alerts: DataFrame) -> DataFrame:
     return merged.select("fraud_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
 
 
-def replace_table(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
-    """Writes ``merged`` in place of the table at ``path``.
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            out.append(int(name[8:]))
+    return sorted(out)
 
-    ``merged`` usually reads ``path`` itself, so its lineage is cut first
-    with a reliable checkpoint (written to the shared checkpoint folder);
-    losing an executor during the overwrite then recomputes from the
-    checkpoint, never from the files being replaced.
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version:06d}"
+
+
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest version of a versioned table (``<path>/version=N``)."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no table version under {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(path, versions[-1]))
+
+
+def write_version(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Writes ``df`` as the next version of the table at ``path`` and returns it read back.
+
+    Tables changed in place are kept as numbered versions: an upsert or a
+    reset writes a new version beside the current one, so a reader never
+    sees a half-written table, a failed write leaves the current version in
+    force, and no existing file is removed.  ``df`` may read the current
+    version itself, since that folder is never touched.
     """
-    frozen = merged.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    versions = _versions(spark, path)
+    target = version_path(path, (versions[-1] + 1) if versions else 0)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def upsert_clean_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
-    table = spark.read.schema(VALID_TRANSACTIONS).parquet(path)
-    return replace_table(spark, path, merge_clean(table, new_rows))
+    table = read_current(spark, path, VALID_TRANSACTIONS)
+    return write_version(spark, path, merge_clean(table, new_rows))
 
 
 def upsert_alert_table(spark: SparkSession, path: str, new_alerts: DataFrame) -> DataFrame:
-    table = spark.read.schema(FRAUD_RECORDS).parquet(path)
-    return replace_table(spark, path, merge_alerts(table, new_alerts.select(*ALERT_COLUMNS, "created_at")))
+    table = read_current(spark, path, FRAUD_RECORDS)
+    return write_version(spark, path, merge_alerts(table, new_alerts.select(*ALERT_COLUMNS, "created_at")))
 
 
 def reset_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Empties each table in place, keeping its schema; returns rows left per table."""
+    """Empties each versioned table (a new, empty version with the same schema); rows left per table."""
     counts = []
     for name, path in tables.items():
-        schema = spark.read.parquet(path).schema
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
+        schema = read_current(spark, path).schema
+        emptied = write_version(spark, path, spark.createDataFrame([], schema))
+        counts.append(emptied.agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
                       .select(F.lit(name).alias("table_name"), "rows_after"))
     out = counts[0]
     for c in counts[1:]:
