@@ -12,6 +12,7 @@ are ignored.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import numpy as np
@@ -22,6 +23,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txscreen.config import ScreenConfig
 
+try:
+    # Ship this module's state function to the Python workers by value, so a
+    # cluster runs it even where the package is not installed on executors.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 PAYLOAD = ["transaction_id", "amount", "currency", "merchant", "ts"]
 OUT_SCHEMA = ("record_id long, account_id string, arrival_ms long, transaction_id string, amount double, "
               "currency string, merchant string, ts long, tx_count_window long")
