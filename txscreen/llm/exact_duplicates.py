@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscreen.llm.storage import materialise
+
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COLUMNS = "digest binary, keep_id long, group_size long"
@@ -43,7 +45,8 @@ class DigestIndex:
 
     def add(self, digests: DataFrame) -> None:
         """Appends the texts of (digest, id) that the index lacks; adding a batch again changes nothing."""
-        groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+        # Written first, since Spark would else join before it groups, and bring all copies of a text to one task.
+        groups = materialise(digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
         new = groups.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
         (new.repartition(self.buckets, "digest").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
