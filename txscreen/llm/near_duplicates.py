@@ -83,10 +83,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "first", "second").mapInArrow(run, "a long, b long"))
 
 
-def _across_components(shared: DataFrame, roots: DataFrame, coordinates: int, matches: int) -> DataFrame:
-    """Pairs in different components that share one of their rarest values."""
-    posted = shared.select("key", "id").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("part"))
+def _across_components(shared: DataFrame, roots: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Pairs in different components that share one of their rarest values and have sets of like sizes."""
+    posted = shared.select("key", "id", "size").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "size", F.coalesce("component", "id").alias("part"))
     posted = materialise(posted)
     lists = (posted.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
              .agg(F.sum("n").alias("length"), F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"))
@@ -96,10 +96,11 @@ def _across_components(shared: DataFrame, roots: DataFrame, coordinates: int, ma
     prefix = materialise(mixed.withColumn("place", F.row_number().over(rarest))
                          .withColumn("values", F.count("*").over(Window.partitionBy("id")))
                          .where(F.col("place") <= F.col("values") - matches + 1)
-                         .select("key", "id", "part", (F.col("part") == F.col("largest")).alias("common")))
+                         .select("key", "id", "size", "part", (F.col("part") == F.col("largest")).alias("common")))
     # A pair has at most one member in the list's largest component, so one side can leave that component out.
-    rare = prefix.where("not common").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"))
+    rare = prefix.where("not common").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"), F.col("size").alias("x_size"))
     return (rare.join(prefix, "key").where("x_part <> part and (common or x < id)")
+            .where(100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size"))
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
 
 
@@ -111,13 +112,13 @@ def _agreeing(pairs: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75,
-                    coordinates: int = 64, matches: int = 36) -> DataFrame:
+                    coordinates: int = 128, matches: int = 81) -> DataFrame:
     """Groups documents that reach each other through near-duplicate links.
 
     Texts are lower-cased (A-Z) and split at white space; the set of a text
     holds its runs of ``width`` words, or the whole sequence if it is shorter.
     Two documents are linked if their sets overlap in ``percent`` of their
-    union. Of such pairs, signatures find all but about one in 4,000 at
+    union. Of such pairs, signatures find all but about one in 2,000 at
     exactly 75 %, and all but one in a million at 80 %.
 
     Returns a row for each input row: the id, ``n_shingles``,
@@ -129,20 +130,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialise(signatures(docs, width, coordinates))
     classes = materialise(signed.where("id is not null and digest is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")))
+        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.first("n_shingles").alias("size")))
 
-    posted = classes.select("id", F.posexplode("signature").alias("place", "value")).select(
-        "id", F.expr("shiftleft(cast(place as bigint), 32) | (value & 4294967295)").alias("key"))
-    lists = posted.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1").drop("n")
+    posted = classes.select("id", "size", F.posexplode("signature").alias("place", "value")).select(
+        "id", "size", F.expr("shiftleft(cast(place as bigint), 32) | (value & 4294967295)").alias("key"))
+    lists = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialise(posted.join(lists, "key"))
-    able = materialise(shared.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= matches).select("id"))
-    shared = shared.join(able, "id", "left_semi")
-    sets = materialise(full_sets(docs.join(able, "id", "left_semi"), width))
-
-    stars = (shared.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b"))
+    able = materialise(shared.groupBy("id").agg(F.count("*").alias("values"), F.sum("n").alias("common")).where(F.col("values") >= matches))
+    sets = materialise(full_sets(docs.join(able.select("id"), "id", "left_semi"), width))
+    shared = materialise(shared.join(able, "id").select("key", "id", "size", "common"))
+    # The member that has most in common with others is the likeliest to be near all of a group.
+    hubs = shared.groupBy("key").agg(F.max(F.struct("common", "id")).alias("hub"))
+    stars = (shared.join(hubs, "key").where("id <> hub.id").groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
              .agg(F.count("*").alias("n")).where(F.col("n") >= matches // 4).select("a", "b"))
     links = materialise(confirmed(stars, sets, percent))
-    rest = _agreeing(_across_components(shared, components(links), coordinates, matches), classes, matches)
+    rest = _agreeing(_across_components(shared, components(links), matches, percent), classes, matches)
     roots = components(links.union(materialise(confirmed(rest, sets, percent))))
 
     grouped = materialise(classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
