@@ -149,12 +149,15 @@ def encode_unit(unit: str, vocabulary: Vocabulary) -> tuple[int, ...]:
         tokens.reverse()
     else:
         tokens = list(unit)
-        while len(tokens) > 1:
-            merged = [scores.get(a + b, none) for a, b in zip(tokens, tokens[1:], strict=False)]
-            at = max(range(len(merged)), key=merged.__getitem__)
-            if merged[at] == none:
-                break
+        merged = [scores.get(a + b, none) for a, b in zip(tokens, tokens[1:], strict=False)]
+        while merged and (best_score := max(merged)) > none:
+            at = merged.index(best_score)
             tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
+            del merged[at]
+            if at:
+                merged[at - 1] = scores.get(tokens[at - 1] + tokens[at], none)
+            if at < len(merged):
+                merged[at] = scores.get(tokens[at] + tokens[at + 1], none)
     ids = vocabulary.ids
     return tuple(chain.from_iterable((ids[t],) if t in ids else [vocabulary.first_byte + b for b in t.encode("utf-8", "replace")] for t in tokens))
 
@@ -199,7 +202,7 @@ def frequent_units(docs: DataFrame, prefix: bool, text_col: str, most: int) -> D
     return counts.where(step >= lowest).select("unit")
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", most_units: int = 300_000) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", most_units: int = 500_000) -> DataFrame:
     """Encodes every document, and decodes it again as a check.
 
     Returns the id, ``ids`` (equal to what the model's own library gives),
@@ -209,11 +212,11 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     """
     vocabulary = Vocabulary.load(model_file)
     rows = encode_units(frequent_units(docs, vocabulary.prefix, text_col, most_units), vocabulary).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast((rows.column("unit").to_pylist(), rows.column("ids").to_pylist()))
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(rows.column("unit").to_pylist(), map(tuple, rows.column("ids").to_pylist()), strict=True)))
     model = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, table = model.value, dict(zip(*known.value, strict=True))
+        vocabulary, table = model.value, known.value
         pieces = _piece_bytes(vocabulary)
 
         @functools.lru_cache(100_000)

@@ -98,8 +98,8 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text_col: str =
     """
     known = labelled.select(F.col(text_col).alias("text"), *[F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories)]).dropna(
         subset=[f"label_{i}" for i in range(len(categories))])
-    share = min(1.0, max_rows / max(1, known.count()))
-    # The limit only cuts what a random share may have beyond its mean.
+    # A little less than the maximum, so that chance doesn't take the sample beyond it and reruns agree.
+    share = min(1.0, 0.95 * max_rows / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(max_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

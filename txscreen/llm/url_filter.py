@@ -104,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bad_h
     paths = path_templates(judged.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count(bad).alias("labelled"), F.coalesce(F.sum(bad), F.lit(0)).alias("bad")))
     leaves = merged_branches(paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")))
-    corpus = leaves.agg((F.sum("bad") / F.sum("labelled")).alias("rate")).first()["rate"] or 0.0
+    # Pages without a label count as good here, so a template needs bad pages of its own to be rejected.
+    corpus = min(reject_at / 2, paths.agg((F.sum("bad") / F.sum("n")).alias("rate")).first()["rate"] or 0.0)
     shares = leaves.groupBy("host", "merged").agg(
         ((F.sum("bad") + smoothing * corpus) / (F.sum("labelled") + smoothing)).alias("bad_share"))
     templates = materialise(leaves.join(shares, ["host", "merged"]).select("host", "template", "merged", "bad_share"))
