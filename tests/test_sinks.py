@@ -95,10 +95,19 @@ def test_batch_job_rerun_changes_no_sink(spark, sf0001):
 
     wire = spark.read.parquet(os.path.join(sf0001, "tx_wire.parquet"))
     root = fresh_dir(spark, "test-batch-job")
-    sinks = run_screen_batch(spark, wire, root)
+    sinks = run_screen_batch(spark, wire, root, batch_id=1)
     first = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
              spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
-    sinks = run_screen_batch(spark, wire, root)
+    sinks = run_screen_batch(spark, wire, root, batch_id=1)
     again = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
              spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
     assert first == again and first[0] > 0 and first[2] > 0
+
+
+def test_failed_write_leaves_the_current_version(spark, tmp_path):
+    path = str(tmp_path / "table")
+    K.write_version(spark, path, spark.range(3))
+    (tmp_path / "table" / "version=000001").mkdir()  # as a write that died leaves it
+    assert K.read_current(spark, path).count() == 3
+    K.write_version(spark, path, spark.range(5))
+    assert K.read_current(spark, path).count() == 5

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from txscreen.sources.wire import dead_letters, parse_wire
+from txscreen.sources.wire import dead_letters, is_json_object, parse_wire
 
 AT = dt.datetime(2026, 3, 2, 0, 0, 0)
 GOOD = '{"transaction_id": "t1", "account_id": "ACC_000001", "amount": 12.5, "ts": 1772409600000, "is_online": true}'
@@ -65,3 +65,11 @@ def test_table_split(spark, sf001):
     wire = spark.read.parquet(os.path.join(sf001, "tx_wire.parquet"))
     ids = wire.select("record_id").distinct().count()
     assert parse_wire(wire).count() + dead_letters(wire).count() == ids
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    good = ['{"a":"x"}', ' {"a":1}\n', "{}", '{"transaction_id":{"z":1}}']
+    bad = ["{'a':'x'}", '{"a":"x"}{"a":"y"}', '{"a":"x"} junk }', '{"a":"x\ny"}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}],[{"a":1}',
+           "null", "", " ", "[1]", '{"a":', "text", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string").select("value", is_json_object("value").alias("ok")).collect()
+    assert [r.value for r in rows if r.ok] == good

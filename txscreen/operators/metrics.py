@@ -47,7 +47,7 @@ def series_name(series: Column) -> Column:
 
 
 def label(series: Column, name: str) -> Column:
-    return F.regexp_extract(series, name + r'="([^"]*)"', 1)
+    return F.regexp_extract(series, r"[{,]\s*" + name + r'="([^"]*)"', 1)
 
 
 def counter_rate(samples: DataFrame, range_ms: int = 30_000) -> DataFrame:
@@ -138,7 +138,7 @@ def histogram_quantiles(bucket_rates: DataFrame, qs=(0.5, 0.99)) -> DataFrame:
     """
     grouped = bucket_rates.groupBy("instance", "sample_ms").agg(
         F.array_sort(F.collect_list(F.struct("bound", "rate"))).alias("b"))
-    total = F.element_at(F.filter("b", lambda x: x["bound"] == F.lit(float("inf"))), 1)["rate"]
+    total = F.get(F.filter("b", lambda x: x["bound"] == F.lit(float("inf"))), F.lit(0))["rate"]
     top_finite = F.array_max(F.transform(F.filter("b", lambda x: x["bound"] != F.lit(float("inf"))),
                                          lambda x: x["bound"]))
     rows = grouped.select("instance", "sample_ms", "b", total.alias("total"), top_finite.alias("top"),

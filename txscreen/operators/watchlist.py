@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from txscreen.config import BLACKLIST_PREFIX
 
-# Largest number of listed accounts that is broadcast to every task; a
-# larger list is joined by a shuffle, where adaptive execution splits the
-# partition of a busy account.
-BROADCAST_MAX_ACCOUNTS = 1_000_000
-
 
 def listed_accounts(watchlist: DataFrame) -> DataFrame:
     """One row per listed account id (exact text) with its sorted, distinct list names."""
@@ -19,18 +14,14 @@ def listed_accounts(watchlist: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("list_name")).alias("list_names"))
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def watchlist_screen(transactions: DataFrame, watchlist: DataFrame,
-                     prefix: str = BLACKLIST_PREFIX, max_broadcast: int = BROADCAST_MAX_ACCOUNTS) -> DataFrame:
-    """Per transaction: whether its account is listed (table or prefix) and on which lists."""
+                     prefix: str = BLACKLIST_PREFIX) -> DataFrame:
+    """Per transaction: whether its account is listed (table or prefix) and on which lists.
+
+    Adaptive execution picks the join by the measured size of the list.
+    """
     tx = transactions.select("record_id", "account_id").dropDuplicates(["record_id"])
-    lists = listed_accounts(watchlist)
-    side = F.broadcast(lists) if small_enough(lists, max_broadcast) else lists
-    joined = tx.join(side, "account_id", "left")
+    joined = tx.join(listed_accounts(watchlist), "account_id", "left")
     names = F.coalesce(F.col("list_names"), F.array().cast("array<string>"))
     return joined.select(
         "record_id", "account_id",

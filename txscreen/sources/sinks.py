@@ -119,7 +119,8 @@ def merge_alerts(table: DataFrame, new_alerts: DataFrame) -> DataFrame:
     return merged.select("fraud_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
+    """Version numbers under ``path``; by default only those whose write was committed."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -128,7 +129,8 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+        if (st.isDirectory() and name.startswith("version=") and name[8:].isdigit()
+                and (not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))):
             out.append(int(name[8:]))
     return sorted(out)
 
@@ -155,7 +157,7 @@ def write_version(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     force, and no existing file is removed.  ``df`` may read the current
     version itself, since that folder is never touched.
     """
-    versions = _versions(spark, path)
+    versions = _versions(spark, path, finished=False)
     target = version_path(path, (versions[-1] + 1) if versions else 0)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

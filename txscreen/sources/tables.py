@@ -36,17 +36,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return os.path.join(work_dir(spark), "txscreen", f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it yields fewer partitions than there are cores.
-
-    A small table stored as one row group is read by one task; for the
-    row-heavy jobs (JSON decoding, flags) a round-robin redistribution lets
-    every core work.  A large input already has many partitions and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from txscreen.schemas import STRING_FIELDS, TRANSACTION_COLUMNS, WIRE_PAYLOAD
 
 # A JSON number, or a quoted plain decimal number.
-NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # An integer, or a quoted string of digits with an optional minus.
-INTEGER_TEXT = r"^-?\d+$"
+INTEGER_TEXT = r"^-?\d+\z"
 
 
 def is_json_object(value="value") -> Column:
-    """True when the text, trimmed of white space, is one JSON object.
+    """True when the text, trimmed of white space, is exactly one valid JSON object.
 
-    ``json_object_keys`` is null for invalid JSON and for anything but an
-    object; the trailing test rejects text after the closing brace.
+    The text is read as the only element of a list with a field behind it, so
+    anything before or after the object breaks the whole or adds an element.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(v).isNotNull() & v.rlike(r"\}\s*$"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    whole = F.from_json(F.concat(F.lit('{"message":['), v, F.lit('],"end":1}')),
+                        "message array<struct<transaction_id: string>>, end int", strict)
+    found = F.filter(whole["message"], lambda m: m.isNotNull())
+    return F.coalesce((whole["end"] == 1) & (F.size(whole["message"]) == 1) & (F.size(found) == 1), F.lit(False))
 
 
 def decode(df: DataFrame, value: str = "value") -> DataFrame:

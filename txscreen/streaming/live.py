@@ -87,8 +87,9 @@ def throughput_report(windows: DataFrame, range_s: int = 30) -> DataFrame:
     return out.withColumn("band", band("total_tps", (500, 2000))).orderBy("t")
 
 
-def health_counts(alerts: DataFrame, clean: DataFrame, span: str = "1 hour") -> DataFrame:
-    """Counts per exact ``created_at`` of both tables, kept for one look-back span.
+def health_counts(alerts: DataFrame, clean: DataFrame, span: str = "61 minutes") -> DataFrame:
+    """Counts per exact ``created_at`` of both tables, kept a little longer than the look-back of one hour,
+    so that a row at its very edge counts even if it comes last.
 
     Each input has its own watermark; the query uses the lower one, so the
     alert span is never cut short by newer clean rows.
