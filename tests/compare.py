@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["tx_wire", "tx_backfill", "fraud_records", "valid_transactions", "produce_log",
+TABLES = ["tx_wire", "tx_backfill", "tx_backfill_skewed", "fraud_records", "valid_transactions", "produce_log",
           "counter_samples", "account_watchlist"]
 
 

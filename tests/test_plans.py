@@ -37,5 +37,6 @@ def test_velocity_window_is_partitioned_by_account_and_slice(spark, sf001):
     from txscreen.plans import jobs
 
     plan = _plan(jobs.velocity_counts(spark, sf001))
-    assert "hashpartitioning(account_id" in plan and "_slice" in plan
-    assert os.path.exists(sf001)
+    assert "hashpartitioning(_group" in plan and "_slice" in plan
+    # Rows that are never counted are left out below the shuffle.
+    assert plan.index("hashpartitioning(_group") < plan.rindex("Filter (") and "> 0.0)" in plan or "<= 0.0)" in plan

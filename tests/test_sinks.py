@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from compare import multiset_diff
 
 from txscreen.operators import screening as S
+from txscreen.operators.reports import recent_avg_risk
+from txscreen.plans.screen_job import JobOutputs, count_outputs, run_screen_batch
 from txscreen.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from txscreen.sources import sinks as K
+from txscreen.sources.by_date import read_dates, store_by_date
 from txscreen.sources.tables import fresh_dir
 from txscreen.sources.wire import parse_wire
 
@@ -90,18 +94,43 @@ def test_alert_messages_decode_to_alerts(spark, sf0001):
                                "fraud_type", "fraud_reason", "detected_at", "risk_score", "original_ts"}
 
 
-def test_batch_job_rerun_changes_no_sink(spark, sf0001):
-    from txscreen.plans.screen_job import run_screen_batch
-
-    wire = spark.read.parquet(os.path.join(sf0001, "tx_wire.parquet"))
-    root = fresh_dir(spark, "test-batch-job")
-    sinks = run_screen_batch(spark, wire, root, batch_id=1)
-    first = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
-             spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
-    sinks = run_screen_batch(spark, wire, root, batch_id=1)
-    again = (sinks.alert_table(spark).count(), sinks.clean_table(spark).count(),
-             spark.read.parquet(sinks.dead).count(), spark.read.parquet(sinks.messages).count())
-    assert first == again and first[0] > 0 and first[2] > 0
+def test_batch_job_keeps_earlier_batches_and_a_rerun_changes_nothing(spark, sf0001):
+    wire, alerts, clean = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet"))
+                           for t in ("tx_wire", "fraud_records", "valid_transactions"))
+    outputs = JobOutputs(fresh_dir(spark, "test-batch-job"))
+    halves = [wire.where("record_id % 2 = 0"), wire.where("record_id % 2 = 1")]
+
+    def counts():
+        return {(r.output, r.kind): r.row_count for r in count_outputs(spark, outputs).collect()}
+
+    run_screen_batch(spark, halves[0], outputs, 1, alerts, clean)
+    first = counts()
+    run_screen_batch(spark, halves[1], outputs, 2, alerts, clean)
+    both = counts()
+    assert all(both[k] >= n for k, n in first.items()) and both != first
+    run_screen_batch(spark, halves[0], outputs, 1, alerts, clean)
+    assert counts() == both
+    written = {json.loads(m.value)["fraud_id"] for m in outputs.messages(spark).collect()}
+    table = outputs.table(spark, "fraud_records")
+    assert table.count() == alerts.count() + len(written) - sum(
+        n for (output, kind), n in both.items() if output == "too_wide" and kind != "CLEAN")
+    assert table.where("length(merchant) > 255").count() == alerts.where("length(merchant) > 255").count()
+
+
+def test_tables_by_date_read_back_whole_and_reports_read_few_dates(spark, odd, capsys):
+    alerts = spark.read.parquet(os.path.join(odd, "fraud_records.parquet"))
+    path = fresh_dir(spark, "test-by-date")
+    for _ in range(2):
+        store_by_date(spark, path, alerts)
+        stored = read_dates(spark, path, alerts.schema).drop("created_date")
+        assert stored.schema.simpleString() == alerts.schema.simpleString()
+        assert stored.exceptAll(alerts).count() == 0 and alerts.exceptAll(stored).count() == 0
+    now = alerts.agg(F.max("created_at")).first()[0]
+    recent = read_dates(spark, path, alerts.schema, since=now - timedelta(minutes=5))
+    assert recent_avg_risk(recent).collect() == recent_avg_risk(alerts).collect()
+    assert len(recent.inputFiles()) > 0
+    recent.explain("formatted")
+    assert "PartitionFilters: [isnotnull(created_date" in capsys.readouterr().out
 
 
 def test_failed_write_leaves_the_current_version(spark, tmp_path):

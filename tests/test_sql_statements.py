@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_over, multiset_diff
-from txscreen.operators import metrics, reports, screening
+from txscreen.operators import coverage, metrics, reports, screening
 from txscreen.plans import jobs
 
 CASES = [
@@ -57,6 +57,11 @@ CASES = [
     (jobs.sink_width_violations, screening.SINK_WIDTH_VIOLATIONS_SQL),
     (jobs.upsert_clean_rows, screening.UPSERT_CLEAN_ROWS_SQL),
     (jobs.upsert_alert_records, screening.UPSERT_ALERT_RECORDS_SQL),
+    (jobs.reused_transaction_ids, coverage.REUSED_TRANSACTION_IDS_SQL),
+    (jobs.rule_contribution, coverage.RULE_CONTRIBUTION_SQL),
+    (jobs.screen_backfill_highest_mode, screening.SCREEN_BACKFILL_HIGHEST_MODE_SQL),
+    (jobs.velocity_counts_skewed, screening.VELOCITY_COUNTS_SKEWED_SQL),
+    (jobs.latency_quantiles_over_resets, metrics.LATENCY_QUANTILES_OVER_RESETS_SQL),
 ]
 
 

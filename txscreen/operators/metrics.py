@@ -127,21 +127,23 @@ def latency_histogram(log: DataFrame, bounds=LATENCY_BOUNDS) -> DataFrame:
     return per_instance.select("instance", F.inline(F.array(*buckets)))
 
 
-def histogram_quantiles(bucket_rates: DataFrame, qs=(0.5, 0.99)) -> DataFrame:
+def histogram_quantiles(bucket_rates: DataFrame, qs=(0.5, 0.99), **carried: Column) -> DataFrame:
     """Quantiles from cumulative bucket rates, one row per group and q.
 
     ``bucket_rates`` has ``instance``, ``sample_ms``, ``bound`` (double,
     infinity for ``+Inf``) and ``rate``.  Within the bucket holding the rank
     the value is interpolated linearly; a rank in the ``+Inf`` bucket gives
     the top finite bound.  A group holds one row per bucket bound, so the
-    per-group arrays are small and fixed in size.
+    per-group arrays are small and fixed in size.  ``carried`` names further
+    aggregates of a group to return with each of its rows.
     """
     grouped = bucket_rates.groupBy("instance", "sample_ms").agg(
-        F.array_sort(F.collect_list(F.struct("bound", "rate"))).alias("b"))
+        F.array_sort(F.collect_list(F.struct("bound", "rate"))).alias("b"),
+        *[c.alias(name) for name, c in carried.items()])
     total = F.get(F.filter("b", lambda x: x["bound"] == F.lit(float("inf"))), F.lit(0))["rate"]
     top_finite = F.array_max(F.transform(F.filter("b", lambda x: x["bound"] != F.lit(float("inf"))),
                                          lambda x: x["bound"]))
-    rows = grouped.select("instance", "sample_ms", "b", total.alias("total"), top_finite.alias("top"),
+    rows = grouped.select("instance", "sample_ms", "b", *carried, total.alias("total"), top_finite.alias("top"),
                           F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     rank = F.col("q") * F.col("total")
     idx = F.array_position(F.transform("b", lambda x: x["rate"] >= rank), True)
@@ -154,15 +156,51 @@ def histogram_quantiles(bucket_rates: DataFrame, qs=(0.5, 0.99)) -> DataFrame:
              .when(idx == 0, F.lit(None).cast("double"))
              .when(hit["bound"] == F.lit(float("inf")), F.col("top"))
              .otherwise(interp))
-    return rows.select("instance", "sample_ms", "q", value.alias("latency_s"))
+    return rows.select("instance", "sample_ms", "q", value.alias("latency_s"), *carried)
+
+
+def _bucket_bound(series: Column) -> Column:
+    le = label(series, "le")
+    return F.when(le == "+Inf", F.lit(float("inf"))).otherwise(le.try_cast("double"))
 
 
 def latency_quantiles_from_buckets(samples: DataFrame, range_ms: int = 60_000, qs=(0.5, 0.99)) -> DataFrame:
     buckets = samples.where(series_name(F.col("series")) == "produce_latency_seconds_bucket")
     rates = counter_rate(buckets, range_ms)
-    le = label(F.col("series"), "le")
-    bound = F.when(le == "+Inf", F.lit(float("inf"))).otherwise(le.try_cast("double"))
-    return histogram_quantiles(rates.select("instance", "sample_ms", bound.alias("bound"), "rate"), qs)
+    return histogram_quantiles(rates.select("instance", "sample_ms", _bucket_bound(F.col("series")).alias("bound"), "rate"), qs)
+
+
+def latency_quantiles_over_resets(samples: DataFrame, range_ms: int = 60_000, qs=(0.5, 0.99)) -> DataFrame:
+    """Latency quantiles per scrape, with the number of counter resets in the range.
+
+    Every bucket is read at every scrape time of its instance, also where its
+    own sample was missed: its increase is that of the samples it has in
+    ``(t - range, t]``, each bucket finding its own resets.
+    """
+    rows = samples.where(series_name(F.col("series")) == "produce_latency_seconds_bucket").select(
+        "instance", "sample_ms", _bucket_bound(F.col("series")).alias("bound"), "value").where(
+        F.col("bound").isNotNull()).dropDuplicates(["instance", "bound", "sample_ms"])
+    series = Window.partitionBy("instance", "bound").orderBy("sample_ms")
+    before = F.lag("value").over(series)
+    reset = before.isNotNull() & (F.col("value") < before)
+    steps = rows.select(
+        "instance", "sample_ms", "bound",
+        F.when(before.isNull() | reset, F.when(reset, F.col("value")).otherwise(0.0))
+         .otherwise(F.col("value") - before).alias("step"),
+        reset.cast("bigint").alias("reset"))
+    # One row per scrape and bucket; the bounds are the few distinct ones of the histogram.
+    bounds = rows.agg(F.collect_set("bound")).scalar()
+    scrapes = rows.select("instance", "sample_ms").distinct().select("instance", "sample_ms", F.explode(bounds).alias("bound"))
+    grid = scrapes.join(steps, ["instance", "sample_ms", "bound"], "left")
+    # The first sample of a range has no pair inside it, so its own step is taken off the sum.
+    reach = series.rangeBetween(-(range_ms - 1), 0)
+
+    def inside(c: str) -> Column:
+        return F.sum(c).over(reach) - F.first(c, ignorenulls=True).over(reach)
+
+    increases = grid.select("instance", "sample_ms", "bound", inside("step").alias("rate"), inside("reset").alias("reset"))
+    resets = F.coalesce(F.max(F.when(F.col("bound") == float("inf"), F.col("reset"))), F.lit(0).cast("bigint"))
+    return histogram_quantiles(increases.where(F.col("rate").isNotNull()), qs, resets=resets)
 
 
 def latency_percentiles(log: DataFrame) -> DataFrame:
@@ -313,6 +351,34 @@ SELECT instance, series, sample_ms,
 FROM d WINDOW r AS (PARTITION BY instance, series ORDER BY sample_ms RANGE BETWEEN 29999 PRECEDING AND CURRENT ROW)
 """
 
+LATENCY_QUANTILES_OVER_RESETS_SQL = """
+WITH s AS (
+  SELECT DISTINCT instance, sample_ms, value,
+         replace(regexp_extract(series, 'le="([^"]*)"', 1), '+Inf', 'inf')::DOUBLE AS bound
+  FROM counter_samples WHERE starts_with(series, 'produce_latency_seconds_bucket{')),
+p AS (
+  SELECT t.instance, t.sample_ms, s.bound, s.value, lag(s.value) OVER (
+           PARTITION BY t.instance, t.sample_ms, s.bound ORDER BY s.sample_ms) AS prev
+  FROM (SELECT DISTINCT instance, sample_ms FROM s) t
+  JOIN s ON s.instance = t.instance AND s.sample_ms > t.sample_ms - 60000 AND s.sample_ms <= t.sample_ms),
+i AS (
+  SELECT instance, sample_ms, bound, count(*) FILTER (WHERE value < prev) AS resets,
+         coalesce(sum(CASE WHEN value < prev THEN value ELSE value - prev END), 0) AS inc
+  FROM p GROUP BY ALL),
+b AS (
+  SELECT *, lag(bound, 1, 0.0) OVER w AS lower, lag(inc, 1, 0.0) OVER w AS c0
+  FROM i WINDOW w AS (PARTITION BY instance, sample_ms ORDER BY bound)),
+t AS (
+  SELECT instance, sample_ms, q.q, max(inc) FILTER (WHERE isinf(bound)) * q.q AS rank,
+         coalesce(max(resets) FILTER (WHERE isinf(bound)), 0)::BIGINT AS resets
+  FROM i, (VALUES (0.5::DOUBLE), (0.99::DOUBLE)) q(q) GROUP BY instance, sample_ms, q.q)
+SELECT t.instance, t.sample_ms, t.q,
+       CASE WHEN rank > 0 THEN arg_min(CASE WHEN isinf(bound) THEN 1.0
+         ELSE lower + (bound - lower) * (rank - c0) / (inc - c0) END, bound) FILTER (WHERE inc >= rank) END AS latency_s,
+       t.resets
+FROM t JOIN b USING (instance, sample_ms) GROUP BY t.instance, t.sample_ms, t.q, rank, t.resets
+"""
+
 _TYPED_RATES_SQL = """
 WITH c AS (
   SELECT DISTINCT instance, series, sample_ms, value FROM counter_samples

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscreen.schemas import ALERT_WIDTHS, CLEAN_WIDTHS
@@ -25,9 +25,21 @@ def width_violations(alerts: DataFrame, clean: DataFrame) -> DataFrame:
     return a.unionByName(c)
 
 
-def fits_widths(df: DataFrame, widths: dict) -> DataFrame:
-    """Rows whose every bounded column fits; the rest go to ``width_violations``."""
+def too_wide(alerts: DataFrame, clean: DataFrame) -> DataFrame:
+    """Alerts and clean rows that the result tables can't hold, once each, as JSON with their kind."""
+    def rows(df: DataFrame, kind, widths: dict) -> DataFrame:
+        return df.where(~_fits(widths)).select("record_id", kind.alias("kind"), F.to_json(F.struct("*")).alias("row"))
+
+    return rows(alerts, F.col("fraud_type"), ALERT_WIDTHS).unionByName(rows(clean, F.lit("CLEAN"), CLEAN_WIDTHS))
+
+
+def _fits(widths: dict) -> Column:
     ok = F.lit(True)
     for c, w in widths.items():
         ok = ok & (F.coalesce(F.length(c), F.lit(0)) <= w)
-    return df.where(ok)
+    return ok
+
+
+def fits_widths(df: DataFrame, widths: dict) -> DataFrame:
+    """Rows whose every bounded column fits; the rest go to ``too_wide``."""
+    return df.where(_fits(widths))

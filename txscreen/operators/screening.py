@@ -108,7 +108,8 @@ def count_velocity(rows: DataFrame, cfg: ScreenConfig = ScreenConfig(),
     partition's first row; Spark evaluates such frames incrementally, so a
     partition costs one sort and one pass however dense the traffic.
 
-    Rows are partitioned by account and by time slice of ``bucket_ms``.  A
+    Rows are partitioned by account and by time slice of ``bucket_ms``;
+    ineligible rows, which are never counted, spread by ``record_id``.  A
     row in the last ``window`` of a slice is also sent, as context, to the
     next slice, so every row sees all rows of its window inside its own
     partition.  A busy account therefore spreads over one task per slice
@@ -137,10 +138,11 @@ def count_velocity(rows: DataFrame, cfg: ScreenConfig = ScreenConfig(),
     # Context copies carry only what the count needs.
     exploded = exploded.select(
         "record_id", "account_id", "arrival_ms", "_eligible", "_slice", "_context",
+        F.when(F.col("_eligible"), F.col("account_id")).otherwise(F.col("record_id").cast("string")).alias("_group"),
         *[F.when(~F.col("_context"), F.col(c)).alias(c) for c in payload],
     )
-    parted = exploded.repartition("account_id", "_slice")
-    part = Window.partitionBy("account_id", "_slice")
+    parted = exploded.repartition("_group", "_slice")
+    part = Window.partitionBy("_group", "_slice")
     if dedupe:
         # Copies share account, slice and arrival, so they sit next to each
         # other in this sort; all but the first are dropped from the counts.
@@ -239,13 +241,15 @@ class Screened:
         return self.rows.where(~scoring.any_flag()).select(*clean_projection())
 
 
-def screen(typed: DataFrame, cfg: ScreenConfig = ScreenConfig(), dedupe: bool = True) -> Screened:
+def screen(typed: DataFrame, cfg: ScreenConfig = ScreenConfig(), dedupe: bool = True,
+           carry: tuple[str, ...] = ()) -> Screened:
     """Normalizes, flags and velocity-counts typed transactions in one shuffle.
 
     ``typed`` has ``record_id``, ``arrival_ms`` and the 13 transaction fields;
-    copies of a ``record_id`` may be present and count once.
+    copies of a ``record_id`` may be present and count once.  The screened
+    rows also keep the columns named in ``carry``.
     """
-    flagged = add_flags(normalize(typed.select(*BASE_COLUMNS)), cfg)
+    flagged = add_flags(normalize(typed.select(*BASE_COLUMNS, *carry)), cfg)
     counted = count_velocity(flagged, cfg, dedupe=dedupe)
     return Screened(counted, cfg)
 
@@ -261,12 +265,21 @@ def velocity_counts_of(typed: DataFrame, cfg: ScreenConfig = ScreenConfig()) ->
         "flag_missing_fields": (F.col("transaction_id") == "") | (F.col("account_id") == ""),
         "flag_negative_amount": F.col("amount") <= 0,
     })
-    counted = count_velocity(need, cfg, keep=["record_id", "account_id", "arrival_ms",
-                                              "flag_missing_fields", "flag_negative_amount"])
-    return counted.where(F.col("tx_count_window").isNotNull()).select(
+    return count_velocity(need.where(eligible()), cfg, keep=[]).select(
         "record_id", "account_id", "arrival_ms", "tx_count_window")
 
 
+def velocity_shares(counts: DataFrame, cfg: ScreenConfig = ScreenConfig()) -> DataFrame:
+    """How many counted rows of the busiest account each share of its work held.
+
+    A share is the time slice that ``count_velocity`` hands to one task.
+    """
+    slice_start = F.col("arrival_ms") - F.pmod(F.col("arrival_ms"), F.lit(cfg.bucket_ms))
+    shares = counts.groupBy("account_id", slice_start.alias("slice_start_ms")).agg(F.count(F.lit(1)).alias("rows"))
+    busiest = shares.groupBy("account_id").agg(F.sum("rows").alias("_all")).orderBy(F.desc("_all"), "account_id").limit(1)
+    return shares.join(busiest, "account_id").select("account_id", "slice_start_ms", "rows").orderBy("slice_start_ms")
+
+
 def velocity_hot_accounts(counts: DataFrame, cfg: ScreenConfig = ScreenConfig(), n: int = 20) -> DataFrame:
     """Accounts with the most velocity alerts, with their peak window count (a top-k)."""
     over = F.col("tx_count_window") > cfg.max_tx
@@ -451,7 +464,7 @@ def _alert_id_sql(branch: str) -> str:
 
 
 def _screen_sql(rows: str = _BACKFILL_ROWS, high: float = 10000.0, late_hours: float = 1, window_s: int = 60,
-                max_tx: int = 5) -> str:
+                max_tx: int = 5, score: str = "least") -> str:
     amt = _double_text_sql("amount")
     unit = "hour" if float(late_hours) == 1 else "hours"
     late_text = f"Late transaction: older than {number_text(late_hours)} {unit}, ts="
@@ -480,7 +493,7 @@ r AS (
          WHEN flag_future_timestamp THEN 'Future timestamp detected: ts=' || ts::VARCHAR
          WHEN flag_round_online THEN 'Suspicious round amount ' || {amt} || ' in online transaction'
          WHEN flag_late_transaction THEN '{late_text}' || ts::VARCHAR END AS rule_reason,
-    least({_SCORES}) AS rule_score,
+    {score}({_SCORES}) AS rule_score,
     strftime(make_timestamp(arrival_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS detected_at,
     make_timestamp(arrival_ms * 1000) AS created_at
   FROM f LEFT JOIN v USING (record_id))
@@ -503,6 +516,10 @@ SCREEN_BACKFILL_CUSTOM_SETTINGS_SQL = _screen_sql(high=5000, late_hours=2, windo
 
 SCREEN_WIRE_BATCH_SQL = _screen_sql(WIRE_ROWS)
 
+SCREEN_BACKFILL_HIGHEST_MODE_SQL = _screen_sql(score="greatest")
+
+VELOCITY_COUNTS_SKEWED_SQL = VELOCITY_COUNTS_SQL.replace("tx_backfill", "tx_backfill_skewed")
+
 EXPLAIN_RULE_ALERTS_SQL = ("SELECT record_id, fraud_type, fraud_reason FROM (" + SCREEN_BACKFILL_SQL
                            + ") WHERE fraud_type <> 'VELOCITY_FRAUD'")
 

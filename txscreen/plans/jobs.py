@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from txscreen.config import ScreenConfig
 from txscreen.functions.rules import FLAG_COLUMNS
+from txscreen.operators import coverage as C
 from txscreen.operators import metrics as M
 from txscreen.operators import quality as Q
 from txscreen.operators import reports as R
 from txscreen.operators import screening as S
 from txscreen.operators import synth as G
 from txscreen.operators.watchlist import watchlist_screen as _watchlist_screen
+from txscreen.plans import screen_job as J
+from txscreen.sources import by_date as D
 from txscreen.sources import sinks as K
 from txscreen.sources.tables import fresh_dir, read_table
 from txscreen.sources.wire import dead_letters, parse_wire as _parse_wire
@@ -95,7 +98,13 @@ def velocity_alerts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def screen_backfill(spark: SparkSession, d: str) -> DataFrame:
-    return S.screen(_backfill(spark, d)).alerts
+    """Screens the backfill into the result tables and messages; returns its alerts as stored."""
+    outputs = J.JobOutputs(fresh_dir(spark, "screen-backfill"))
+    return J.run_typed_batch(spark, _backfill(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d)).alerts
+
+
+def screen_backfill_highest_mode(spark: SparkSession, d: str) -> DataFrame:
+    return S.screen(_backfill(spark, d), ScreenConfig(score_mode="highest")).alerts
 
 
 def screen_backfill_custom_settings(spark: SparkSession, d: str, cfg: ScreenConfig = CUSTOM_SETTINGS) -> DataFrame:
@@ -103,7 +112,32 @@ def screen_backfill_custom_settings(spark: SparkSession, d: str, cfg: ScreenConf
 
 
 def screen_wire_batch(spark: SparkSession, d: str) -> DataFrame:
-    return S.screen(_parse_wire(_wire(spark, d), dedupe=False)).alerts
+    """Screens the topic into all outputs of the job; returns its alerts as stored."""
+    outputs = J.JobOutputs(fresh_dir(spark, "screen-wire"))
+    return J.run_screen_batch(spark, _wire(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d)).alerts
+
+
+def run_screening_job(spark: SparkSession, d: str) -> DataFrame:
+    """Screens the topic into all outputs of the job and counts what each holds afterwards."""
+    outputs = J.JobOutputs(fresh_dir(spark, "screening-job"))
+    J.run_screen_batch(spark, _wire(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d))
+    return J.count_outputs(spark, outputs)
+
+
+def rule_contribution(spark: SparkSession, d: str) -> DataFrame:
+    return C.rule_contribution(S.screen(_backfill(spark, d)))
+
+
+def reused_transaction_ids(spark: SparkSession, d: str) -> DataFrame:
+    return C.reused_transaction_ids(_parse_wire(_wire(spark, d)))
+
+
+def velocity_counts_skewed(spark: SparkSession, d: str) -> DataFrame:
+    """Velocity counts where one account dominates; how its rows were shared out is stored beside them."""
+    root = fresh_dir(spark, "velocity-skewed")
+    counts = K.write_version(spark, f"{root}/counts", S.velocity_counts_of(read_table(spark, d, "tx_backfill_skewed")))
+    K.write_version(spark, f"{root}/shares", S.velocity_shares(counts))
+    return counts
 
 
 def backfill_alert_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -214,15 +248,22 @@ def _copy_table(spark, d, name, target):
 
 
 def upsert_clean_rows(spark: SparkSession, d: str) -> DataFrame:
-    target = _copy_table(spark, d, "valid_transactions", os.path.join(fresh_dir(spark, "upsert-clean"), "valid_transactions"))
     new_rows = S.clean_rows(S.flag_transactions(_backfill(spark, d)))
-    return K.upsert_clean_table(spark, target, new_rows)
+    return K.write_version(spark, fresh_dir(spark, "upsert-clean"), K.merge_clean(_clean(spark, d), new_rows))
 
 
 def upsert_alert_records(spark: SparkSession, d: str) -> DataFrame:
-    target = _copy_table(spark, d, "fraud_records", os.path.join(fresh_dir(spark, "upsert-alerts"), "fraud_records"))
-    new_alerts = S.screen(_backfill(spark, d)).alerts.drop("record_id")
-    return K.upsert_alert_table(spark, target, new_alerts)
+    new_alerts = S.screen(_backfill(spark, d)).alerts
+    return K.write_version(spark, fresh_dir(spark, "upsert-alerts"), K.merge_alerts(_alerts(spark, d), new_alerts))
+
+
+def store_results_by_date(spark: SparkSession, d: str) -> DataFrame:
+    """Stores both result tables by insert date and counts what each date holds."""
+    root, counts = fresh_dir(spark, "by-date"), []
+    for name, table in (("fraud_records", _alerts(spark, d)), ("valid_transactions", _clean(spark, d))):
+        D.store_by_date(spark, f"{root}/{name}", table)
+        counts.append(D.rows_per_date(D.read_dates(spark, f"{root}/{name}", table.schema), name))
+    return counts[0].unionByName(counts[1])
 
 
 def reset_result_tables(spark: SparkSession, d: str) -> DataFrame:
@@ -232,16 +273,23 @@ def reset_result_tables(spark: SparkSession, d: str) -> DataFrame:
     return K.reset_tables(spark, tables)
 
 
+def _published(spark, messages: DataFrame) -> DataFrame:
+    """Writes messages to a new folder and returns them read back."""
+    path = fresh_dir(spark, "messages")
+    K.write_messages(messages, path)
+    return K.read_messages(spark, path)
+
+
 def publish_alert_messages(spark, d):
-    return K.alert_messages(S.screen(_backfill(spark, d)).alerts)
+    return _published(spark, K.alert_messages(S.screen(_backfill(spark, d)).alerts))
 
 
 def publish_transaction_messages(spark, d):
-    return K.transaction_messages(_backfill(spark, d))
+    return _published(spark, K.transaction_messages(_backfill(spark, d)))
 
 
 def publish_clean_messages(spark, d):
-    return K.clean_messages(S.clean_rows(S.flag_transactions(_backfill(spark, d))))
+    return _published(spark, K.clean_messages(S.clean_rows(S.flag_transactions(_backfill(spark, d)))))
 
 
 # -- traffic metrics -------------------------------------------------------------------
@@ -270,6 +318,10 @@ def latency_quantiles_from_buckets(spark, d):
     return M.latency_quantiles_from_buckets(_samples(spark, d))
 
 
+def latency_quantiles_over_resets(spark, d):
+    return M.latency_quantiles_over_resets(_samples(spark, d))
+
+
 def latency_percentiles(spark, d):
     return M.latency_percentiles(_log(spark, d))
 
@@ -304,6 +356,11 @@ def inject_anomalies(spark, d, rate: float = 0.30, seed: int = 42):
     return G.inject_anomalies(_backfill(spark, d), rate, seed)
 
 
+def screen_injected_traffic(spark, d, rate: float = 0.30, seed: int = 42):
+    """Screens seeded traffic and reports per pattern what the screen catches."""
+    return C.caught_per_pattern(G.inject_anomalies(_backfill(spark, d), rate, seed))
+
+
 def inject_duplicates(spark, d, rate: float = G.DUPLICATE_RATE, seed: int = 42):
     return G.inject_duplicates(_backfill(spark, d), rate, seed)
 

@@ -55,6 +55,11 @@ def write_messages(messages: DataFrame, target: str, fmt: str = "json", topic: s
     messages.write.mode(mode).option("compression", compression).json(target)
 
 
+def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
+    """Messages written to folders by ``write_messages``."""
+    return spark.read.schema("key string, value string").json(list(paths))
+
+
 # -- keyed tables -------------------------------------------------------------
 
 
@@ -65,15 +70,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def latest_alerts_view(log: DataFrame) -> DataFrame:
-    """Alert table from an alert log: one row per ``fraud_id``, newest batch wins, first ``created_at`` kept."""
-    value_cols = [c for c in ALERT_COLUMNS if c != "fraud_id"]
-    agg = log.groupBy("fraud_id").agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"),
-        F.min_by(F.col("created_at"), F.col("batch_id")).alias("created_at"))
-    return agg.select("fraud_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
-
-
 def latest_clean_view(log: DataFrame) -> DataFrame:
     """Clean table from a clean-row log: latest row per ``transaction_id``, first ``created_at``."""
     order = F.struct(F.col("created_at"), F.col("record_id"))
@@ -148,7 +144,7 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(version_path(path, versions[-1]))
 
 
-def write_version(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+def write_version(spark: SparkSession, path: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Writes ``df`` as the next version of the table at ``path`` and returns it read back.
 
     Tables changed in place are kept as numbered versions: an upsert or a
@@ -157,10 +153,48 @@ def write_version(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     force, and no existing file is removed.  ``df`` may read the current
     version itself, since that folder is never touched.
     """
+    target = _next_version(spark, path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
     versions = _versions(spark, path, finished=False)
-    target = version_path(path, (versions[-1] + 1) if versions else 0)
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return version_path(path, (versions[-1] + 1) if versions else 0)
+
+
+def write_batch_once(spark: SparkSession, path: str, batch_id: int, df: DataFrame, messages: bool = False) -> None:
+    """Writes one batch of a log under its own folder, unless an earlier attempt finished it.
+
+    An attempt that died is left aside, and the next one starts a new version.
+    """
+    folder = f"{path}/batch={int(batch_id)}"
+    if _versions(spark, folder):
+        return
+    if messages:
+        write_messages(df, _next_version(spark, folder))
+    else:
+        write_version(spark, folder, df)
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    return bool(_versions(spark, path))
+
+
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return bool(_versions(spark, f"{path}/batch={int(batch_id)}"))
+
+
+def batch_paths(spark: SparkSession, path: str) -> list[str]:
+    """The finished folder of every batch of a log."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(p):
+        folder = f"{path}/{st.getPath().getName()}"
+        found += [version_path(folder, v) for v in _versions(spark, folder)[-1:]]
+    return sorted(found)
 
 
 def upsert_clean_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
