@@ -39,4 +39,5 @@ def test_velocity_window_is_partitioned_by_account_and_slice(spark, sf001):
     plan = _plan(jobs.velocity_counts(spark, sf001))
     assert "hashpartitioning(_group" in plan and "_slice" in plan
     # Rows that are never counted are left out below the shuffle.
-    assert plan.index("hashpartitioning(_group") < plan.rindex("Filter (") and "> 0.0)" in plan or "<= 0.0)" in plan
+    below = plan[plan.index("hashpartitioning(_group"):]
+    assert "Filter" in below and "amount" in below[below.index("Filter"):].splitlines()[0]

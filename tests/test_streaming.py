@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from compare import multiset_diff
 from txscreen.operators import reports as R
 from txscreen.operators import screening as S
 from txscreen.plans import jobs
+from txscreen.schemas import WIRE
+from txscreen.sources.tables import fresh_dir
 from txscreen.sources.wire import parse_wire
 from txscreen.streaming import jobs as SJ
+from txscreen.streaming.screen import ScreenSinks, run_screen
+from txscreen.streaming.velocity import final_counts
 
 
 def _same(a, b):
@@ -29,6 +35,29 @@ def test_stream_velocity_equals_batch(spark, sf0001):
     _same(SJ.velocity_counts_stream(spark, sf0001), S.velocity_counts_of(parse_wire(wire, dedupe=False)))
 
 
+def test_very_late_rows_are_counted_in_the_end(spark):
+    minute = 60_000
+    # Made-up arrivals; the last file's first row is 40 minutes behind the newest one.
+    files = [[0, 10_000, 20_000, 30_000, 40_000, 61_000], [40 * minute], [41 * minute], [15_000, 42 * minute]]
+    root, rows = fresh_dir(spark, "test-late"), []
+    for i, arrivals in enumerate(files):
+        part = [(100 * i + j, "transactions", 0, 100 * i + j, "ACC_000001", json.dumps(
+            {"transaction_id": f"t{i}-{j}", "account_id": "ACC_000001", "amount": 12.5, "currency": "EUR",
+             "merchant": "Bakery", "ts": 1_772_409_600_000 + ms}), datetime.fromtimestamp(1_772_409_600 + ms / 1000, timezone.utc))
+            for j, ms in enumerate(arrivals)]
+        rows += part
+        spark.createDataFrame(part, WIRE).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    sinks = ScreenSinks(f"{root}/out")
+    stream = spark.readStream.schema(WIRE).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    run_screen(stream, sinks, f"{root}/checkpoint").awaitTermination()
+    log = spark.read.parquet(sinks.counts)
+    assert log.groupBy("record_id").agg(F.max("tx_count_window").alias("n")).where("n is null").count() == 1
+    wire = spark.createDataFrame(rows, WIRE)
+    want = S.velocity_counts_of(parse_wire(wire))
+    _same(final_counts(log).select(*want.columns), want)
+    assert sinks.alert_table(spark).where("fraud_type = 'VELOCITY_FRAUD'").count() == want.where("tx_count_window > 5").count() > 0
+
+
 def test_live_reports_equal_batch(spark, sf0001):
     alerts = spark.read.parquet(os.path.join(sf0001, "fraud_records.parquet"))
     clean = spark.read.parquet(os.path.join(sf0001, "valid_transactions.parquet"))

@@ -20,13 +20,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txscreen.config import ScreenConfig
+from txscreen.config import VELOCITY_FRAUD, ScreenConfig
 from txscreen.functions.rules import FLAG_COLUMNS
 from txscreen.operators import screening as S
+from txscreen.schemas import FRAUD_RECORDS
 from txscreen.sources import sinks as K
 from txscreen.sources.wire import dead_letters, parse_wire
-from txscreen.streaming.velocity import velocity_updates
+from txscreen.streaming.velocity import PAYLOAD, final_counts, velocity_updates
 
 ROW_COLUMNS = ["record_id", "arrival_ms", "transaction_id", "account_id", "amount", "currency", "merchant",
                "merchant_category", "ts", "location_country", "card_type", "is_online"]
@@ -44,6 +46,12 @@ def screen_stream(raw: DataFrame, cfg: ScreenConfig = ScreenConfig(), lateness:
     return rows.unionByName(vel, allowMissingColumns=True).unionByName(dead, allowMissingColumns=True)
 
 
+def count_log(tagged: DataFrame) -> DataFrame:
+    """Every eligible row without a count, and every count that the state gave out (see ``final_counts``)."""
+    counted = (F.col("_kind") == "velocity") | ((F.col("_kind") == "row") & S.eligible())
+    return tagged.where(counted).select("record_id", "account_id", "arrival_ms", *PAYLOAD, "tx_count_window")
+
+
 class ScreenSinks:
     """Folders of the stream's outputs under one root."""
 
@@ -52,6 +60,7 @@ class ScreenSinks:
         self.clean = os.path.join(root, "valid_transactions")
         self.dead = os.path.join(root, "dead_letters")
         self.messages = os.path.join(root, "alert_messages")
+        self.counts = os.path.join(root, "velocity_counts")
 
     def write_batch(self, cfg: ScreenConfig):
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -70,17 +79,28 @@ class ScreenSinks:
                 dead = batch.where(F.col("_kind") == "dead").select(
                     "record_id", "partition", "offset", "msg_key", "value", "broker_ts").dropDuplicates(["record_id"])
                 K.write_batch(dead, self.dead, batch_id)
+                K.write_batch(count_log(batch), self.counts, batch_id)
             finally:
                 batch.unpersist()
         return write
 
-    def alert_table(self, spark: SparkSession) -> DataFrame:
-        """Alerts as written, one row per alert id (newest batch), with the record id."""
-        log = spark.read.parquet(self.alerts)
+    def alert_table(self, spark: SparkSession, cfg: ScreenConfig = ScreenConfig()) -> DataFrame:
+        """One row per alert id, with the record id.
+
+        Rule alerts are as written by their newest batch.  Velocity alerts
+        follow the final counts, which include rows that came too late for
+        the stream's state.
+        """
+        fast = final_counts(spark.read.parquet(self.counts), cfg).where(F.col("tx_count_window") > cfg.max_tx)
+        velocity = S.screen_alerts(fast.withColumns({c: F.lit(False) for c in FLAG_COLUMNS}), cfg)
+        # The schema is given because a stream without alerts leaves an empty folder.
+        written = T.StructType([T.StructField("record_id", T.LongType()), *FRAUD_RECORDS.fields,
+                                T.StructField("batch_id", T.LongType())])
+        log = spark.read.schema(written).parquet(self.alerts).where(F.col("fraud_type") != VELOCITY_FRAUD)
         cols = [c for c in S.ALERT_OUTPUT if c != "fraud_id"]
         agg = log.groupBy("fraud_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
         return agg.select(*[F.col(f"_v.{c}").alias(c) if c != "fraud_id" else F.col("fraud_id")
-                            for c in S.ALERT_OUTPUT])
+                            for c in S.ALERT_OUTPUT]).unionByName(velocity)
 
     def clean_table(self, spark: SparkSession) -> DataFrame:
         return K.latest_clean_view(spark.read.parquet(self.clean))

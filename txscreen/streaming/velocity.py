@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txscreen.config import ScreenConfig
+from txscreen.operators.screening import count_velocity
 
 try:
     # Ship this module's state function to the Python workers by value, so a
@@ -108,6 +109,7 @@ def velocity_updates(flagged: DataFrame, cfg: ScreenConfig = ScreenConfig(), lat
 
     ``lateness`` bounds how far behind the newest arrival a row may arrive
     and still be counted; state older than it plus the window is dropped.
+    ``final_counts`` counts the rows that come later still.
     """
     elig = flagged.where(~F.col("flag_missing_fields") & ~F.col("flag_negative_amount"))
     rows = elig.select("record_id", "account_id", "arrival_ms", *PAYLOAD,
@@ -115,3 +117,29 @@ def velocity_updates(flagged: DataFrame, cfg: ScreenConfig = ScreenConfig(), lat
     rows = rows.withWatermark("_arrival", lateness)
     return rows.groupBy("account_id").applyInPandasWithState(
         make_state_fn(cfg), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def final_counts(log: DataFrame, cfg: ScreenConfig = ScreenConfig()) -> DataFrame:
+    """Velocity count of every eligible row of a stream, however late it came.
+
+    ``log`` holds each eligible row without a count and each count that the
+    state gave out; counts only grow, so the largest is the newest.  A row
+    without any came too late for the state.  Only the time slices of its
+    account that it can reach are counted again, as a batch.
+    """
+    values = [c for c in log.columns if c in ("account_id", "arrival_ms", *PAYLOAD)]
+
+    def slice_of(ms):
+        return F.floor(ms / F.lit(cfg.bucket_ms))
+
+    key, arrival = ["account_id", "_slice"], F.col("arrival_ms")
+    seen = log.groupBy("record_id").agg(*[F.first(c).alias(c) for c in values], F.max("tx_count_window").alias("tx_count_window"))
+    seen = seen.withColumn("_slice", slice_of(arrival))
+    reached = seen.where(F.col("tx_count_window").isNull()).select("account_id", F.explode(
+        F.array(slice_of(arrival), slice_of(arrival + cfg.window_ms))).alias("_slice")).distinct()
+    # The windows of a slice's first rows begin in the slice before it.
+    needed = reached.unionByName(reached.select("account_id", (F.col("_slice") - 1).alias("_slice"))).distinct()
+    rows = seen.join(needed, key, "left_semi").drop("tx_count_window", "_slice").withColumns(
+        {"flag_missing_fields": F.lit(False), "flag_negative_amount": F.lit(False)})
+    again = count_velocity(rows, cfg, keep=values, dedupe=False).withColumn("_slice", slice_of(arrival))
+    return seen.join(reached, key, "left_anti").unionByName(again.join(reached, key, "left_semi")).drop("_slice")
