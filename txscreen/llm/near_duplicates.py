@@ -12,6 +12,10 @@ confirmed pairs are linked. The work is kept linear in large groups:
   On the others, each document is looked up under its rarest values only: two
   documents that agree in ``matches`` of n coordinates share one among their
   n - matches + 1 rarest.
+* Documents that meet so have their odd sketches compared at once. A sketch
+  holds, per bucket of shingles, whether their number is odd. Two sketches
+  differ in at most as many places as their sets do, so a pair whose sketches
+  lie too far apart can't be a link and is not compared further.
 """
 
 from __future__ import annotations
@@ -21,13 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscreen.llm.graph import components
 from txscreen.llm.storage import materialise
 from txscreen.llm.words import shingle_hashes, word_hashes
 
+SKETCH_WORDS = 16  # of 64 bits each
+
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
@@ -37,22 +43,28 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tup
 
 
 def signatures(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
-    """Of (id, text): the set's size and digest, and the low 32 bits of each coordinate's minimum."""
+    """Of (id, text): the set's size, digest and odd sketch, and 32 bits of each coordinate's minimum."""
     factors = np.random.Generator(np.random.PCG64(3)).integers(0, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def signature(hashes: np.ndarray) -> np.ndarray:
         low = [(hashes[i:i + 2048, None] * factors).min(axis=0) for i in range(0, len(hashes), 2048)]
         return (np.min(low, axis=0) >> np.uint64(20)).astype(np.uint32).view(np.int32)
 
+    def sketch(hashes: np.ndarray) -> np.ndarray:
+        buckets = 64 * SKETCH_WORDS
+        odd = np.bincount((hashes % np.uint64(buckets)).astype(np.int64), minlength=buckets) % 2
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _shingle_sets(batches, width):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
-            ], ["id", "n_shingles", "digest", "signature"])
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ], ["id", "n_shingles", "digest", "signature", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, signature array<int>")
+    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, signature array<int>, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -83,8 +95,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "first", "second").mapInArrow(run, "a long, b long"))
 
 
-def _across_components(shared: DataFrame, roots: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Pairs in different components that share one of their rarest values and have sets of like sizes."""
+def _near_enough(x_sketch: Column, x_size: Column, sketch: Column, size: Column, percent: int) -> Column:
+    """Whether two sets can overlap in ``percent`` of their union, given in how many places their sketches differ."""
+    apart = sum(F.bit_count(x_sketch[i].bitwiseXOR(sketch[i])) for i in range(SKETCH_WORDS))
+    return (100 + percent) * apart <= (100 - percent) * (x_size + size)
+
+
+def _across_components(shared: DataFrame, roots: DataFrame, signed: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Pairs in different components that share one of their rarest values and may have sets that are alike."""
     posted = shared.select("key", "id", "size").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "size", F.coalesce("component", "id").alias("part"))
     posted = materialise(posted)
@@ -96,11 +114,14 @@ def _across_components(shared: DataFrame, roots: DataFrame, matches: int, percen
     prefix = materialise(mixed.withColumn("place", F.row_number().over(rarest))
                          .withColumn("values", F.count("*").over(Window.partitionBy("id")))
                          .where(F.col("place") <= F.col("values") - matches + 1)
-                         .select("key", "id", "size", "part", (F.col("part") == F.col("largest")).alias("common")))
+                         .join(signed.select("id", "sketch"), "id")
+                         .select("key", "id", "size", "part", "sketch", (F.col("part") == F.col("largest")).alias("common")))
     # A pair has at most one member in the list's largest component, so one side can leave that component out.
-    rare = prefix.where("not common").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"), F.col("size").alias("x_size"))
+    rare = prefix.where("not common").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"),
+                                             F.col("size").alias("x_size"), F.col("sketch").alias("x_sketch"))
     return (rare.join(prefix, "key").where("x_part <> part and (common or x < id)")
             .where(100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size"))
+            .where(_near_enough(F.col("x_sketch"), F.col("x_size"), F.col("sketch"), F.col("size"), percent))
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
 
 
@@ -130,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialise(signatures(docs, width, coordinates))
     classes = materialise(signed.where("id is not null and digest is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.first("n_shingles").alias("size")))
+        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")))
 
     posted = classes.select("id", "size", F.posexplode("signature").alias("place", "value")).select(
         "id", "size", F.expr("shiftleft(cast(place as bigint), 32) | (value & 4294967295)").alias("key"))
@@ -144,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = (shared.join(hubs, "key").where("id <> hub.id").groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
              .agg(F.count("*").alias("n")).where(F.col("n") >= matches // 4).select("a", "b"))
     links = materialise(confirmed(stars, sets, percent))
-    rest = _agreeing(_across_components(shared, components(links), matches, percent), classes, matches)
+    rest = _agreeing(_across_components(shared, components(links), classes, matches, percent), classes, matches)
     roots = components(links.union(materialise(confirmed(rest, sets, percent))))
 
     grouped = materialise(classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
