@@ -35,8 +35,20 @@ def _odd_texts():
     return [None, "", "  \n ", "one", "ONE", "one two", base, base + " end", base.upper(), "x " + base, LONG, LONG + " z", base.replace("w50", "é")]
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    texts = _odd_texts()
+def _edited_copies():
+    """Copies of one text with up to 7 words replaced, so that many pairs lie just below or above the threshold."""
+    draw = np.random.default_rng(5)
+    copies = []
+    for i in range(80):
+        words = [f"w{k}" for k in range(120)]
+        for place in draw.choice(120, i % 8, replace=False):
+            words[place] = f"new{i}x{place}"
+        copies.append(" ".join(words))
+    return copies
+
+
+@pytest.mark.parametrize("texts", [_odd_texts(), _edited_copies()], ids=["odd texts", "edited copies"])
+def test_near_duplicates_equal_brute_force(spark, texts):
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
