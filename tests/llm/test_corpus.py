@@ -132,6 +132,12 @@ def test_main_text(spark):
     assert [(r.page_id, r.n_chars) for r in rows.orderBy("page_id").collect()] == [(1, 24), (2, 0), (3, 0), (4, 0)]
 
 
+@pytest.mark.parametrize("element", ["<svg-icon name=a></svg-icon>", "<title-bar>", "<svg viewBox='0 0 1 1'/>", "<svg/>", "<svg><title>x</title></svg>",
+                                     "<svg\nid=a><text>x</text></svg>", "<template-part/>"])
+def test_main_text_goes_on_after(element):
+    assert extract(f"<body><p>one two three</p>{element}<p>four five six</p></body>", {}) == "one two three four five six"
+
+
 def test_licence_notices(spark):
     texts = [None, "", "hello", "some words here\nReleased under the MIT License.\nand more", "licensed under CC BY-NC 4.0", LONG]
     found = [[n.licence for n in r.notices] for r in licence_notices(_docs(spark, texts)).orderBy("doc_id").collect()]
