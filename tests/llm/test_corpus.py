@@ -138,6 +138,17 @@ def test_main_text_goes_on_after(element):
     assert extract(f"<body><p>one two three</p>{element}<p>four five six</p></body>", {}) == "one two three four five six"
 
 
+@pytest.mark.parametrize("name", ["elementor-widget", "widget", "content has-sidebar", "no-sidebar", "comments-open"])
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_main_text_in_wrappers(name, around):
+    title, text = "A title of some words", "one two three four five six"
+    noise = "<div class=sidebar>seven eight</div><div id=comments>" + "<p>me too</p>" * 20 + "</div>"
+    page = f"<body><nav>menu</nav><{around}><div class='{name}'><h1>{title}</h1><p>{text}</p>{noise}</div></{around}><footer>end</footer>"
+    assert extract(page, {}) == f"{title} {text}"
+    parts = "".join(f"<div class='elementor-widget'><p>{text}</p></div>" for _ in range(3))
+    assert extract(f"<body><{around}><h1>{title}</h1>{parts}{noise}</{around}>", {}) == " ".join([title, text, text, text])
+
+
 def test_licence_notices(spark):
     texts = [None, "", "hello", "some words here\nReleased under the MIT License.\nand more", "licensed under CC BY-NC 4.0", LONG]
     found = [[n.licence for n in r.notices] for r in licence_notices(_docs(spark, texts)).orderBy("doc_id").collect()]

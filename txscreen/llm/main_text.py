@@ -28,19 +28,87 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE = frozenset(("article", "main"))
 #: Elements that never hold main text.
 AROUND = frozenset("head nav footer aside form button select dialog menu".split())
-#: The same, said by a word in the element's class, id or role.
+#: The same, said by a word in the element's class, id or role; see ``wrappers`` for names that don't count.
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+REPLIES = frozenset("comment comments disqus".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
-def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
+def _around_names(attributes: str) -> set[str]:
+    """The class names, ids and roles that hold a word for what lies around the main text."""
+    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower().split() if attributes else []
+    return {name for name in names if not AROUND_WORDS.isdisjoint(re.split(r"[\W_]+", name))}
+
+
+def _count_names(page: str, pieces: list[re.Match[str]], left_out: set[str]) -> tuple[Counter[tuple[str, bool]], set[str]]:
+    """Words by the names they lie under ("" for all) and whether in a marked article, and the names that hold an ``h1``.
+
+    Links, menus and the elements of ``left_out`` don't count.
+    """
+    words: Counter[tuple[str, bool]] = Counter()
+    headed: set[str] = set()
+    opened: dict[str, list[set[str]]] = {}  # by tag, the names of each open element
+    names: Counter[str] = Counter()
+    at = article = depth = 0
+    link, around = False, ""
+    for m in [*pieces, None]:
+        end = m.start() if m else len(page)
+        if end > at and not link and not around and left_out.isdisjoint(names):
+            n = len(page[at:end].split())
+            for name in ("", *names) if n else ():
+                words[name, article > 0] += n
+        if not m:
+            break
+        at, tag, ends = m.end(), (m[3] or "").lower(), bool(m[2])
+        if tag in ARTICLE:
+            if not (around and article):
+                link, around, article = False, "", max(0, article + (-1 if ends else 1))
+        elif around:
+            if tag == around:
+                depth += -1 if ends else 1
+                around = around if depth else ""
+        elif not ends and (tag in AROUND or (tag == "header" and not article)):
+            around, depth = tag, 1
+        elif tag == "a":
+            link = not ends
+        elif tag and tag not in VOID and tag not in ("html", "body"):
+            if tag == "h1":
+                headed.update(names)
+            if not ends:
+                own = _around_names(m[4])
+                if own or tag in opened:
+                    opened.setdefault(tag, []).append(own)
+                    names.update(own)
+            elif opened.get(tag):
+                names -= Counter(opened[tag].pop())
+    return words, headed
+
+
+def wrappers(page: str, pieces: list[re.Match[str]]) -> set[str]:
+    """Names such as ``has-sidebar`` or ``elementor-widget`` whose elements hold most of the page's words.
+
+    All elements of a name count together, as page builders wrap each
+    paragraph on its own. Only words that could be main text count, on a page
+    that marks its article those inside. Side bars, adverts and reader comments
+    can be longer than the article, so names that are a listed word by
+    themselves or speak of comments never count without a main heading inside.
+    """
+    words, headed = _count_names(page, pieces, set())
+    certain = {name for name, _ in words if name not in headed and name != "widget" and (
+        name in AROUND_WORDS or not REPLIES.isdisjoint(re.split(r"[\W_]+", name)))}
+    if certain:
+        words, _ = _count_names(page, pieces, certain)
+    marked = words["", True] > 0
+    return {name for name, inside in words if name and inside == marked and 2 * words[name, inside] > words["", inside]}
+
+
+def _is_around(tag: str, attributes: str, in_article: bool, ignored: set[str]) -> bool:
     if tag in ("html", "body") or tag in ARTICLE:
         return False
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-    return tag in AROUND or (tag == "header" and not in_article) or not AROUND_WORDS.isdisjoint(re.split(r"[\W_]+", names.lower()))
+    return tag in AROUND or (tag == "header" and not in_article) or not _around_names(attributes) <= ignored
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool, int]]:
@@ -51,7 +119,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, int]]:
     """
     at = article = depth = 0
     around = ""  # the element that is being left out, and how deep it is nested in itself
-    for m in TOKEN.finditer(page):
+    pieces = list(TOKEN.finditer(page))
+    ignored = wrappers(page, pieces)
+    for m in pieces:
         if m.start() > at:
             text = page[at:m.start()]
             yield ("around" if around else "word"), text, article > 0, len(text.split())
@@ -66,7 +136,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, int]]:
             if tag == around:
                 depth += -1 if m[2] else 1
                 around = around if depth else ""
-        elif not m[2] and tag not in VOID and _is_around(tag, m[4], article > 0):
+        elif not m[2] and tag not in VOID and _is_around(tag, m[4], article > 0, ignored):
             around, depth = tag, 1
         yield ("around" if around else tag), "", article > 0, 0
     if at < len(page):
