@@ -123,6 +123,16 @@ def test_url_rules_and_templates(spark):
     assert {rows[i].verdict for i in range(8, 38)} == {"block"} and {rows[i].verdict for i in range(38, 68)} == {"allow"}
 
 
+def test_one_bad_branch_of_a_host(spark):
+    # Made-up pages: those of one section are labelled bad, and one page in ten elsewhere.
+    pages = [(k * 100 + i, f"http://good.example.com/{part}/{i}", part == "forum" or i % 10 == 0)
+             for k, part in enumerate(("news", "forum", "shop")) for i in range(40)]
+    pages += [(1000 + i, f"http://plain.example.org/{i}", True) for i in range(30)] + [(2000, "http://good.example.com/forum/new", None)]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, bad boolean"), bad_col="bad").collect()
+    assert len(rows) == len(pages)
+    assert {r.page_id for r in rows if r.verdict == "block"} == {i for i, url, _ in pages if "/forum/" in url or "plain" in url}
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><article><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three"
             "<div class='ad'>buy this now and here</div><p>four</article><section id=comments>me too</section><footer>end</footer>")

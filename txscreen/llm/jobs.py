@@ -16,7 +16,7 @@ from txscreen.llm.sentence_pieces import encode_documents
 from txscreen.llm.storage import work_folder
 from txscreen.llm.token_counts import TokenTotals, inserted, with_token_count
 from txscreen.llm.top_k import top_k
-from txscreen.llm.toxicity import toxicity_scores, train_chain
+from txscreen.llm.toxicity import Chain, toxicity_scores, train_chain
 from txscreen.llm.url_filter import judge_urls
 
 
@@ -46,8 +46,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allows or blocks the URL of every page."""
-    return judge_urls(_table(spark, data_dir, "pages"))
+    """Allows or blocks the URL of every page; pages whose main text is poor or toxic speak against their part of the host."""
+    chain = quality_chain(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    pages = toxicity_scores(main_texts(_table(spark, data_dir, "pages")), chain)
+    bad = F.when(F.col("n_chars") > 0, F.greatest("toxicity.poor", "toxicity.toxic") >= 0.5)
+    return judge_urls(pages.select("page_id", "url", bad.alias("bad")), bad_col="bad")
 
 
 def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +65,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "toxicity.*", (F.col("toxicity.toxic") >= 0.5).alias("rejected"))
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds ``toxicity`` by a chain from poor quality to toxic language, trained on the labelled documents."""
+def quality_chain(docs: DataFrame, labels: DataFrame) -> Chain:
+    """A chain from poor quality to toxic language, trained on the labelled documents."""
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
-    return toxicity_scores(docs, train_chain(docs.select("doc_id", "text").join(labels, "doc_id"), ("poor", "toxic")))
+    return train_chain(docs.select("doc_id", "text").join(labels, "doc_id"), ("poor", "toxic"))
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds ``toxicity``, the probabilities of poor quality and of toxic language, learned from the labelled documents."""
+    return toxicity_scores(docs, quality_chain(docs, labels))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

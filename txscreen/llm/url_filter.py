@@ -85,22 +85,25 @@ def merged_branches(leaves: DataFrame, most_z: float = 2.0) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bad_host_words: Sequence[str] = BAD_HOST_WORDS,
-               reject_at: float = 0.5, smoothing: float = 1.0, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               reject_at: float = 0.5, smoothing: float = 1.0, id_col: str = "page_id", url_col: str = "url",
+               bad_col: str | None = None) -> DataFrame:
     """Allows or blocks the URL of every page.
 
     The longest fitting rule decides. Other URLs are blocked if the smoothed
     share of bad pages in their template is ``reject_at`` or more. Pages are
-    labelled bad by words in the host's name, and good by the rules that
-    allow them. Returns the
-    id, ``host``, ``path``, ``rule`` and ``verdict``, and with them the
+    labelled bad by words in the host's name, good by the rules that allow
+    them, and all others by ``bad_col``, a boolean column on the page itself,
+    such as on its text; null is no label. Blocking rules label nothing, as
+    they say where they end. Returns the id, ``host``, ``path``, ``rule`` and ``verdict``, and with them the
     ``template`` and its ``bad_share``. URLs that are null or lack ``://``
     have an empty host and path, and are allowed unless a rule says otherwise.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
-    judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path")).withColumn(
-        "found", longest_rule(F.col("host"), F.col("path"), rules))
+    own = F.col(bad_col).cast("int") if bad_col else F.lit(None).cast("int")
+    judged = materialise(pages.select(F.col(id_col), host.alias("host"), path.alias("path"), own.alias("own")).withColumn(
+        "found", longest_rule(F.col("host"), F.col("path"), rules)))
     bad = F.when(F.col("host").rlike(r"(^|[.-])(" + "|".join(bad_host_words) + r")([.-]|$)"), F.lit(1)).when(
-        F.col("found.verdict") == "allow", F.lit(0))
+        F.col("found.verdict") == "allow", F.lit(0)).otherwise(F.col("own"))
     paths = path_templates(judged.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count(bad).alias("labelled"), F.coalesce(F.sum(bad), F.lit(0)).alias("bad")))
     leaves = merged_branches(paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")))
