@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from txscreen.llm.exact_duplicates import DigestIndex, exact_duplicates
-from txscreen.llm.licences import licence_notices
+from txscreen.llm.licences import BSD_CLAUSES, BSD_NAMES, BSD_START, BSD_WARRANTY, TEMPLATES, Matcher, licence_notices
 from txscreen.llm.main_text import extract, main_texts
 from txscreen.llm.mixing import mix, repeated
 from txscreen.llm.near_duplicates import near_duplicates
@@ -165,6 +165,24 @@ def test_licence_notices(spark):
     assert found == [[], [], [], ["MIT"], ["CC-BY-NC-4.0"], []]
 
 
+def test_each_licence_text_is_told_from_its_neighbours():
+    matcher = Matcher(TEMPLATES, 0.8)
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert [n["licence"] for n in matcher.find(f"Some words before it. {text} And some words after it.")] == [name], text
+
+
+@pytest.mark.parametrize("licence, text", [
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("LGPL-2.1", "This software is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+     "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", f"{BSD_START} {BSD_CLAUSES} {BSD_WARRANTY}".replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR")),
+    ("BSD-3-Clause", f"{BSD_START} {BSD_CLAUSES} {BSD_NAMES} {BSD_WARRANTY}".replace("the copyright holder", "Example Ltd")),
+])
+def test_licence_notices_in_other_words(licence, text):
+    assert [n["licence"] for n in Matcher(TEMPLATES, 0.8).find(text)] == [licence]
+
+
 def test_token_totals_follow_changes(spark):
     docs = with_token_count(spark.createDataFrame([(1, "a b c", "s", "en"), (2, None, "s", "en"), (3, "hello", None, None)],
                                                   "doc_id long, text string, source string, lang string"),

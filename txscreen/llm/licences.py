@@ -17,6 +17,71 @@ from pyspark.sql import functions as F
 
 from txscreen.llm.words import BASE, PUNCTUATION, distinct, mix, word_hashes
 
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met:"
+)
+BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, '
+    "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO "
+    "EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR "
+    "CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR "
+    "PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+    "POSSIBILITY OF SUCH DAMAGE."
+)
+MIT_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+    "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+    "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+ISC_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED '
+    "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+    "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+    "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+
+
+def _gnu(name: str, version: str, dated: str) -> tuple[str, ...]:
+    """The notices of a GNU licence, and the title with which its full text begins."""
+    terms = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    return (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Licensed under the GNU {name} v{version}.",
+        *(f"This {kind} {terms} {name} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+          "option) any later version." for kind in ("program", "library")),
+        *(f"This {kind} {terms} {name} version {version} as published by the Free Software Foundation." for kind in ("program", "library")),
+        f"GNU {name} Version {version}, {dated} Free Software Foundation, Inc.",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    found = {}
+    for version, region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        changes = "NoDerivatives" if version == "4.0" else "NoDerivs"
+        for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", f"Attribution-{changes}"),
+                            ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                            ("BY-NC-ND", f"Attribution-NonCommercial-{changes}")):
+            found[f"CC-{short}-{version}"] = (
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {name} {version} {region} License.",
+                f"Creative Commons {name} {version} {region} License",
+                f"Available under the Creative Commons {name} License {version}",
+            )
+    return found
+
+
 #: Usual notices by SPDX identifier; more than one text may stand for a licence.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
@@ -27,28 +92,48 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be "
         "included in all copies or substantial portions of the Software.",
+        MIT_WARRANTY,
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991 Copyright (C) 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007 Copyright (C) 2007"),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, "
+        "contributes to the creation of, or owns Covered Software.",
+    ),
+    "MPL-1.1": (
+        "Licensed under the Mozilla Public License, version 1.1.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except "
+        "in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
+    **_creative_commons(),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.", f"{BSD_START} {BSD_CLAUSES}", f"{BSD_START} {BSD_CLAUSES} {BSD_WARRANTY}",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met:",
+        "Licensed under the BSD 3-Clause License.", f"{BSD_START} {BSD_CLAUSES} {BSD_NAMES}",
+        f"{BSD_START} {BSD_CLAUSES} {BSD_NAMES} {BSD_WARRANTY}",
     ),
+    "BSD-2-Clause OR BSD-3-Clause": (BSD_START,),  # where the clauses are cut off
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.",
+        ISC_WARRANTY,
     ),
 }
 
@@ -70,22 +155,27 @@ class Matcher:
         self.least = least
         self.templates = [(name, distinct(_bigrams(text)), len(_bigrams(text))) for name, texts in templates.items() for text in texts]
         self.known = distinct(np.concatenate([pairs for _, pairs, _ in self.templates]))
+        self.holds = np.stack([_member(self.known, pairs) for _, pairs, _ in self.templates], axis=1)
 
     def _dice(self, stretch: np.ndarray, pairs: np.ndarray) -> float:
         stretch = distinct(stretch)
         return 2 * int(np.count_nonzero(_member(stretch, pairs))) / (len(stretch) + len(pairs))
 
     def find(self, text: str | None) -> list[dict]:
-        """Notices in text order. Where several fit the same words, the most similar one counts, then the longest."""
+        """Notices in text order. Where several fit the same words, the one counts that exceeds the least coefficient by most, times its words.
+
+        So a whole licence comes before its first sentence, and of two alike in length the more similar one.
+        """
         row = _bigrams(text)
         if not len(row):
             return []
-        at_hand = int(np.count_nonzero(_member(row, self.known)))
+        place = np.minimum(np.searchsorted(self.known, row), len(self.known) - 1)
+        at_hand = self.holds[place[self.known[place] == row]].sum(axis=0)
         found = []
-        for name, pairs, length in self.templates:
+        for (name, pairs, length), n in zip(self.templates, at_hand):
             # Of a template with n bigrams, a Dice coefficient d needs n * d / (2 - d) at least.
             needed = length * self.least / (2 - self.least)
-            if at_hand < needed or len(row) < needed:
+            if n < needed or len(row) < needed:
                 continue
             hits = np.concatenate(([0], np.cumsum(_member(row, pairs))))
             size = min(length, len(row))
@@ -93,9 +183,9 @@ class Matcher:
             for start in np.flatnonzero(inside >= needed):
                 dice = self._dice(row[start:start + size], pairs)
                 if dice >= self.least:
-                    found.append((-dice, -size, int(start), name))
+                    found.append(((self.least - dice) * size, -dice, -size, int(start), name))
         chosen: list[dict] = []
-        for dice, size, start, name in sorted(found):
+        for _, dice, size, start, name in sorted(found):
             if all(start - size < x["first_word"] or start >= x["first_word"] + x["words"] for x in chosen):
                 chosen.append({"licence": name, "dice": -dice, "first_word": start, "words": 1 - size})
         return sorted(chosen, key=lambda x: x["first_word"])
