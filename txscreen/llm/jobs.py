@@ -13,8 +13,8 @@ from txscreen.llm.licences import licence_notices
 from txscreen.llm.main_text import main_texts
 from txscreen.llm.mixing import mix
 from txscreen.llm.sentence_pieces import encode_documents
-from txscreen.llm.storage import work_folder
-from txscreen.llm.token_counts import TokenTotals, inserted, with_token_count
+from txscreen.llm.storage import materialise, work_folder
+from txscreen.llm.token_counts import TokenTotals, deleted, inserted, revised, with_token_count
 from txscreen.llm.top_k import top_k
 from txscreen.llm.toxicity import Chain, toxicity_scores, train_chain
 from txscreen.llm.url_filter import judge_urls
@@ -82,10 +82,19 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens by source, language and tokenizer version, after all documents came in as one batch."""
+    """Tokens by source, language and tokenizer version, after all documents came in by several batches of changes.
+
+    A quarter of the documents is first empty and then revised, another one is
+    deleted and inserted again, and one batch is committed twice.
+    """
     totals = TokenTotals(spark, work_folder(spark))
     counted = with_token_count(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    totals.commit("documents", inserted(counted))
+    counted = materialise(counted.select("source", "lang", "version", "tokens", F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("part")))
+    drafts, moved, rest = counted.where("part = 0"), counted.where("part = 1"), counted.where("part > 0")
+    empty = drafts.withColumn("tokens", F.lit(0).cast("long"))
+    for batch, changes in (("drafts", inserted(empty)), ("documents", inserted(rest)), ("revisions", revised(empty, drafts)),
+                           ("deletes", deleted(moved)), ("documents", inserted(rest)), ("returns", inserted(moved))):
+        totals.commit(batch, changes)
     return totals.totals()
 
 
