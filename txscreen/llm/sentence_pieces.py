@@ -19,7 +19,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from txscreen.llm.storage import materialise
 
 SPACE = "▁"  # stands for a space inside pieces
 UNIT = f"{SPACE}*[^{SPACE}\\n\\t]+|{SPACE}+|[\\n\\t]"
-MAX_BROADCAST = 1_000_000  # pieces; at some 20 bytes each
+SLICE = 512  # documents encoded at once
+COUNTED = 200_000  # distinct units that a task counts before it hands them on
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,7 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     parts = (units.select("unit", F.explode(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
              .select("unit", "start", F.explode(F.expr(f"sequence(start + 1, least(start + {vocabulary.longest}, length(unit)))")).alias("stop"))
              .withColumn("piece", F.expr("substring(unit, start + 1, stop - start)")))
-    edges = parts.join(F.broadcast(pieces) if len(vocabulary.ids) <= MAX_BROADCAST else pieces, "piece", "left").where(
+    edges = parts.join(pieces, "piece", "left").where(
         "id is not null or stop = start + 1")
     score = F.coalesce("score", F.lit(vocabulary.unknown_score))
     first = F.col("start").cast("double") if vocabulary.unigram else -score  # what the fold goes by
@@ -162,15 +165,21 @@ def encode_unit(unit: str, vocabulary: Vocabulary) -> tuple[int, ...]:
     return tuple(chain.from_iterable((ids[t],) if t in ids else [vocabulary.first_byte + b for b in t.encode("utf-8", "replace")] for t in tokens))
 
 
-def decode(ids: list[int], pieces: dict[int, bytes], prefix: bool) -> str:
-    """The text of a list of piece ids; unknown ids, such as control pieces, have none."""
-    text = b"".join([pieces.get(i, b"") for i in ids]).decode("utf-8", "replace")
-    return text[1:] if prefix and text.startswith(" ") else text
+def _piece_bytes(vocabulary: Vocabulary) -> pa.Array:
+    """What each id stands for, in UTF-8; nothing for ids without a text, such as control pieces."""
+    texts = {vocabulary.first_byte + b: bytes([b]) for b in range(256)} | {
+        i: p.replace(SPACE, " ").encode() for p, i in vocabulary.ids.items()}
+    return pa.array([texts.get(i, b"") for i in range(max(texts) + 1)], pa.binary())
 
 
-def _piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
-    return {vocabulary.first_byte + b: bytes([b]) for b in range(256)} | {
-        i: p.replace(SPACE, " ").encode() for p, i in vocabulary.ids.items()}
+def decode(ids: pa.ListArray, pieces: pa.Array, prefix: bool) -> list[str]:
+    """The texts of lists of piece ids."""
+    parts = pieces.take(ids.flatten())
+    ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, parts.offset * 4)
+    data, bounds = parts.buffers()[2], ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()].tolist()
+    data = memoryview(data) if data else b""
+    texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:], strict=False)]
+    return [t[1:] if prefix and t.startswith(" ") else t for t in texts]
 
 
 def split_units(text: str, prefix: bool) -> list[str]:
@@ -184,7 +193,7 @@ def frequent_units(docs: DataFrame, prefix: bool, text_col: str, most: int) -> D
         counts: Counter[str] = Counter()
         for texts in (batch.column(0).slice(at, 128) for batch in batches for at in range(0, batch.num_rows, 128)):
             counts.update(chain.from_iterable(split_units(t.as_py() or "", prefix) for t in texts))
-            if len(counts) > 500_000:
+            if len(counts) > COUNTED:
                 yield pa.RecordBatch.from_pydict({"unit": list(counts), "n": list(counts.values())})
                 counts.clear()
         yield pa.RecordBatch.from_pydict({"unit": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
@@ -211,30 +220,35 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     Null and empty texts have no ids.
     """
     vocabulary = Vocabulary.load(model_file)
-    rows = encode_units(frequent_units(docs, vocabulary.prefix, text_col, most_units), vocabulary).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(rows.column("unit").to_pylist(), map(tuple, rows.column("ids").to_pylist()), strict=True)))
-    model = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    common = encode_units(frequent_units(docs, vocabulary.prefix, text_col, most_units), vocabulary).toArrow().combine_chunks()
+    known = docs.sparkSession.sparkContext.broadcast((vocabulary, common))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, table = model.value, known.value
+        vocabulary, common = known.value
+        units, unit_ids = (pa.chunked_array(common[c]).combine_chunks() for c in ("unit", "ids"))
         pieces = _piece_bytes(vocabulary)
-
-        @functools.lru_cache(100_000)
-        def rare(unit: str) -> tuple[int, ...]:
-            return encode_unit(unit, vocabulary)
-
-        def encode(text: str) -> list[int]:
-            return list(chain.from_iterable([table.get(u) or rare(u) for u in split_units(text, vocabulary.prefix)]))
+        rare = functools.lru_cache(20_000)(lambda unit: encode_unit(unit, vocabulary))
+
+        def encode(texts: list[str]) -> pa.ListArray:
+            split = [split_units(t, vocabulary.prefix) for t in texts]
+            found = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+            at = pc.index_in(found.dictionary, value_set=units)
+            others = pa.array(map(rare, found.dictionary.filter(at.is_null()).to_pylist()), pa.list_(pa.int32()))
+            # The units that the table lacks come behind those it has.
+            place, missing = at.is_valid().to_numpy(zero_copy_only=False), at.null_count
+            order = np.where(place, place.cumsum() - 1, len(at) - missing + (~place).cumsum() - 1)
+            ids = pa.concat_arrays([unit_ids.take(at.drop_null()), others]).take(pa.array(order)).take(found.indices)
+            bounds = np.cumsum([0, *map(len, split)])
+            return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[bounds], pa.int32()), ids.values)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
-                texts = [t.as_py() or "" for t in part.column("text")]
-                ids = [encode(t) for t in texts]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()),
-                    pa.array([decode(i, pieces, vocabulary.prefix) == t for i, t in zip(ids, texts, strict=True)], pa.bool_()),
-                ], ["id", "ids", "n_tokens", "restored"])
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                ids = encode(texts)
+                same = [a == b for a, b in zip(decode(ids, pieces, vocabulary.prefix), texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), ids, ids.value_lengths(), pa.array(same, pa.bool_())],
+                                                 ["id", "ids", "n_tokens", "restored"])
 
     kind = docs.select(id_col).dtypes[0][1]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
