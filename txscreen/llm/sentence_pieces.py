@@ -112,7 +112,8 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     parts = (units.select("unit", F.explode(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
              .select("unit", "start", F.explode(F.expr(f"sequence(start + 1, least(start + {vocabulary.longest}, length(unit)))")).alias("stop"))
              .withColumn("piece", F.expr("substring(unit, start + 1, stop - start)")))
-    edges = parts.join(pieces, "piece", "left").where(
+    # Broadcast: the vocabulary comes from one model file, which the driver has in memory.
+    edges = parts.join(F.broadcast(pieces), "piece", "left").where(
         "id is not null or stop = start + 1")
     score = F.coalesce("score", F.lit(vocabulary.unknown_score))
     first = F.col("start").cast("double") if vocabulary.unigram else -score  # what the fold goes by
