@@ -29,7 +29,7 @@ from txscreen.llm.storage import materialise
 
 SPACE = "▁"  # stands for a space inside pieces
 UNIT = f"{SPACE}*[^{SPACE}\\n\\t]+|{SPACE}+|[\\n\\t]"
-SLICE = 512  # documents encoded at once
+SLICE = 1024  # documents encoded at once
 COUNTED = 200_000  # distinct units that a task counts before it hands them on
 
 
