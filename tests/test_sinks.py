@@ -7,15 +7,17 @@ import os
 from datetime import timedelta
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import multiset_diff
 
 from txscreen.operators import screening as S
 from txscreen.operators.reports import recent_avg_risk
-from txscreen.plans.screen_job import JobOutputs, count_outputs, run_screen_batch
+from txscreen.plans.screen_job import JobOutputs, count_outputs, load_by_day, run_screen_batch
 from txscreen.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from txscreen.sources import sinks as K
 from txscreen.sources.by_date import read_dates, store_by_date
+from txscreen.sources.keyed import KeyedTable
 from txscreen.sources.tables import fresh_dir
 from txscreen.sources.wire import parse_wire
 
@@ -24,51 +26,82 @@ def _backfill(spark, d):
     return spark.read.parquet(os.path.join(d, "tx_backfill.parquet"))
 
 
-def test_clean_upsert_is_idempotent_and_keeps_first_created_at(spark, sf001):
-    target = os.path.join(fresh_dir(spark, "test-upsert"), "valid")
-    K.write_version(spark, target, spark.read.parquet(os.path.join(sf001, "valid_transactions.parquet")))
+def _table(spark, name, schema, buckets=4):
+    return KeyedTable(spark, fresh_dir(spark, name), schema, buckets)
+
+
+def test_clean_upsert_is_idempotent_and_appends_only_its_rows(spark, sf001, capsys):
+    table = _table(spark, "test-upsert", VALID_TRANSACTIONS)
+    old = spark.read.parquet(os.path.join(sf001, "valid_transactions.parquet"))
+    table.upsert(old)
     new = S.clean_rows(S.flag_transactions(_backfill(spark, sf001)))
-    once = K.upsert_clean_table(spark, target, new).toPandas().sort_values("transaction_id", ignore_index=True)
-    twice = K.upsert_clean_table(spark, target, new).toPandas().sort_values("transaction_id", ignore_index=True)
-    assert once.equals(twice)
-    assert once.transaction_id.is_unique
-
-
-def test_two_rows_one_id_keep_later_values_and_earlier_created_at(spark):
-    old = spark.createDataFrame([], VALID_TRANSACTIONS)
-    rows = [(1, "x", "A1", 5.0, 1000), (2, "x", "A2", 7.0, 2000)]
-    new = spark.createDataFrame(rows, "record_id long, transaction_id string, account_id string, amount double, ms long")
-    new = new.select("record_id", "transaction_id", "account_id", "amount",
-                     *[F.lit(None).cast(t).alias(c) for c, t in [("currency", "string"), ("merchant", "string"),
-                                                                ("merchant_category", "string"),
-                                                                ("location_country", "string"),
-                                                                ("card_type", "string"), ("is_online", "boolean"),
-                                                                ("processed_at", "string"), ("ts", "bigint")]],
-                     F.timestamp_millis("ms").alias("created_at"))
-    got = K.merge_clean(old, new).collect()
-    assert len(got) == 1 and got[0].account_id == "A2" and got[0].created_at.timestamp() == 1.0
+    before = table.changes().count()
+    table.upsert(new, 1)
+    assert table.changes().count() == before + new.count()
+    once = table.rows().toPandas().sort_values("transaction_id", ignore_index=True)
+    table.upsert(new, 1)
+    assert once.equals(table.rows().toPandas().sort_values("transaction_id", ignore_index=True))
+    assert once.transaction_id.is_unique and len(once) > old.count()
+    # Buckets are merged where they lie: the only exchange is the one of the subquery.
+    capsys.readouterr()
+    table.rows().explain()
+    assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
+    merged = table.merged_into(fresh_dir(spark, "test-merged"))
+    assert merged.changes().count() == len(once)
+    assert once.equals(merged.rows().toPandas().sort_values("transaction_id", ignore_index=True))
+
+
+def test_newer_rows_replace_values_and_the_first_created_at_stays(spark):
+    table = _table(spark, "test-order", T.StructType([VALID_TRANSACTIONS["transaction_id"], VALID_TRANSACTIONS["account_id"], VALID_TRANSACTIONS["created_at"]]))
+
+    def rows(*found):
+        return spark.createDataFrame(found, "record_id long, transaction_id string, account_id string, ms long").withColumn(
+            "created_at", F.timestamp_millis("ms"))
+
+    def now():
+        return {r.transaction_id: (r.account_id, r.created_at.timestamp()) for r in table.rows().collect()}
+
+    table.upsert(rows((1, "x", "A1", 1000), (2, "x", "A2", 2000), (3, "x", "A3", 2000), (4, "y", "B", 5000)), 1)
+    assert now() == {"x": ("A3", 1.0), "y": ("B", 5.0)}
+    table.upsert(rows((5, "y", "late", 3000)), 2)
+    table.upsert(rows((1, "x", "again", 9000)), 0)  # an older batch that is repeated
+    assert now() == {"x": ("A3", 9.0), "y": ("late", 5.0)}
+    assert {tuple(r) for r in table.history().collect()} == {(0, 1, 0), (1, 1, 1), (2, 0, 1)}
+    for _ in range(2):
+        table.clear()
+        assert now() == {}
+    table.upsert(rows((7, "x", "fresh", 4000)), 0)
+    reopened = KeyedTable(spark, table.path, table.schema, 4)
+    assert [r.account_id for r in reopened.rows().collect()] == ["fresh"]
 
 
 def test_alert_upsert_is_idempotent(spark, sf001):
-    target = os.path.join(fresh_dir(spark, "test-alerts"), "alerts")
-    K.write_version(spark, target, spark.read.parquet(os.path.join(sf001, "fraud_records.parquet")))
-    new = S.screen(_backfill(spark, sf001)).alerts.drop("record_id")
-    a = K.upsert_alert_table(spark, target, new).count()
-    b = K.upsert_alert_table(spark, target, new)
-    assert a == b.count() and b.select("fraud_id").distinct().count() == a
-
-
-def test_reset_keeps_schema(spark, sf001):
-    root = fresh_dir(spark, "test-reset")
-    paths = {}
-    for name in ("fraud_records", "valid_transactions"):
-        paths[name] = os.path.join(root, name)
-        K.write_version(spark, paths[name], spark.read.parquet(os.path.join(sf001, f"{name}.parquet")))
+    table = _table(spark, "test-alerts", FRAUD_RECORDS)
+    table.upsert(spark.read.parquet(os.path.join(sf001, "fraud_records.parquet")))
+    new, sizes = S.screen(_backfill(spark, sf001)).alerts, []
     for _ in range(2):
-        got = {r.table_name: r.rows_after for r in K.reset_tables(spark, paths).collect()}
-        assert got == {"fraud_records": 0, "valid_transactions": 0}
-    assert K.read_current(spark, paths["fraud_records"]).schema.simpleString() == \
-        spark.createDataFrame([], FRAUD_RECORDS).schema.simpleString()
+        table.upsert(new, 1)
+        sizes.append(table.rows().count())
+    assert sizes[0] == sizes[1] == table.rows().select("fraud_id").distinct().count()
+    assert table.rows().schema.simpleString() == FRAUD_RECORDS.simpleString()
+
+
+def test_loading_by_day_ends_like_loading_at_once(spark, sf0001):
+    alerts, clean = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("fraud_records", "valid_transactions"))
+    typed = _backfill(spark, sf0001)
+    outputs = JobOutputs(fresh_dir(spark, "test-days"), 4)
+    outputs.start_from(spark, alerts, clean)
+    days = load_by_day(spark, typed, outputs).collect()
+    screened = S.screen(typed)
+    assert len(days) > 1 and sum(r.transactions for r in days) == typed.select("record_id").distinct().count()
+    for name, start, rows, size in (("fraud_records", alerts, screened.alerts, "alert_rows"), ("valid_transactions", clean, screened.clean, "clean_rows")):
+        once = _table(spark, "test-once", start.schema)
+        once.upsert(start)
+        once.upsert(rows, 1)
+        stored = outputs.table(spark, name).rows()
+        left, right = multiset_diff(stored.toPandas(), once.rows().toPandas())
+        assert not left and not right, (left[:3], right[:3])
+        assert days[-1][size] == stored.count()
 
 
 def test_transaction_messages_round_trip(spark, sf001):
@@ -97,21 +130,22 @@ def test_alert_messages_decode_to_alerts(spark, sf0001):
 def test_batch_job_keeps_earlier_batches_and_a_rerun_changes_nothing(spark, sf0001):
     wire, alerts, clean = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet"))
                            for t in ("tx_wire", "fraud_records", "valid_transactions"))
-    outputs = JobOutputs(fresh_dir(spark, "test-batch-job"))
+    outputs = JobOutputs(fresh_dir(spark, "test-batch-job"), 4)
+    outputs.start_from(spark, alerts, clean)
     halves = [wire.where("record_id % 2 = 0"), wire.where("record_id % 2 = 1")]
 
     def counts():
         return {(r.output, r.kind): r.row_count for r in count_outputs(spark, outputs).collect()}
 
-    run_screen_batch(spark, halves[0], outputs, 1, alerts, clean)
+    run_screen_batch(spark, halves[0], outputs, 1)
     first = counts()
-    run_screen_batch(spark, halves[1], outputs, 2, alerts, clean)
+    run_screen_batch(spark, halves[1], outputs, 2)
     both = counts()
     assert all(both[k] >= n for k, n in first.items()) and both != first
-    run_screen_batch(spark, halves[0], outputs, 1, alerts, clean)
+    run_screen_batch(spark, halves[0], outputs, 1)
     assert counts() == both
     written = {json.loads(m.value)["fraud_id"] for m in outputs.messages(spark).collect()}
-    table = outputs.table(spark, "fraud_records")
+    table = outputs.table(spark, "fraud_records").rows()
     assert table.count() == alerts.count() + len(written) - sum(
         n for (output, kind), n in both.items() if output == "too_wide" and kind != "CLEAN")
     assert table.where("length(merchant) > 255").count() == alerts.where("length(merchant) > 255").count()
@@ -121,7 +155,7 @@ def test_tables_by_date_read_back_whole_and_reports_read_few_dates(spark, odd, c
     alerts = spark.read.parquet(os.path.join(odd, "fraud_records.parquet"))
     path = fresh_dir(spark, "test-by-date")
     for _ in range(2):
-        store_by_date(spark, path, alerts)
+        store_by_date(path, alerts)
         stored = read_dates(spark, path, alerts.schema).drop("created_date")
         assert stored.schema.simpleString() == alerts.schema.simpleString()
         assert stored.exceptAll(alerts).count() == 0 and alerts.exceptAll(stored).count() == 0
@@ -131,12 +165,3 @@ def test_tables_by_date_read_back_whole_and_reports_read_few_dates(spark, odd, c
     assert len(recent.inputFiles()) > 0
     recent.explain("formatted")
     assert "PartitionFilters: [isnotnull(created_date" in capsys.readouterr().out
-
-
-def test_failed_write_leaves_the_current_version(spark, tmp_path):
-    path = str(tmp_path / "table")
-    K.write_version(spark, path, spark.range(3))
-    (tmp_path / "table" / "version=000001").mkdir()  # as a write that died leaves it
-    assert K.read_current(spark, path).count() == 3
-    K.write_version(spark, path, spark.range(5))
-    assert K.read_current(spark, path).count() == 5

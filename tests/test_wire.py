@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from txscreen.functions.text import stamp
 from txscreen.sources.wire import dead_letters, is_json_object, parse_wire
 
 AT = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -70,6 +71,23 @@ def test_table_split(spark, sf001):
 def test_only_one_whole_object_is_a_message(spark):
     good = ['{"a":"x"}', ' {"a":1}\n', "{}", '{"transaction_id":{"z":1}}']
     bad = ["{'a':'x'}", '{"a":"x"}{"a":"y"}', '{"a":"x"} junk }', '{"a":"x\ny"}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}],[{"a":1}',
-           "null", "", " ", "[1]", '{"a":', "text", None]
+           '{"a":NaN}', '{"a":1}],"message":[{"b":2}', "null", "", " ", "[1]", '{"a":', "text", None]
     rows = spark.createDataFrame([(v,) for v in good + bad], "value string").select("value", is_json_object("value").alias("ok")).collect()
     assert [r.value for r in rows if r.ok] == good
+
+
+def test_numbers_in_text_fields_keep_how_they_were_written(spark):
+    value = '{"merchant": 1.10, "currency":1e3, "card_type": "1.10", "device_id": "x: 2.50", "account_id": -0, "amount": 1.10}'
+    row = parse_wire(spark.createDataFrame([(1, value, AT)], "record_id long, value string, broker_ts timestamp")).first()
+    assert (row.merchant, row.currency, row.card_type, row.device_id, row.account_id, row.amount) == ("1.10", "1e3", "1.10", "x: 2.50", "-0", 1.1)
+
+
+def test_times_are_written_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = spark.createDataFrame([(0,), (-1,), (1772953200000,), (None,)], "ms long").select(stamp("ms").alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # The third is 02:00 on the day on which clocks in that zone skip the hour from 2 to 3.
+    assert [r.t for r in rows] == ["1970-01-01 00:00:00.000", "1969-12-31 23:59:59.999", "2026-03-08 07:00:00.000", None]

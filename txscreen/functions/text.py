@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
-
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def stamp(arrival_ms) -> Column:
-    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` in the session time zone.
-
-    A plain cast of a timestamp to text drops trailing zeros of the
-    fraction, so the pattern is spelled out.
-    """
-    return F.date_format(F.timestamp_millis(col(arrival_ms)), STAMP_FORMAT)
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, whatever the session's time zone."""
+    ms = col(arrival_ms)
+    seconds = F.floor(ms / 1000).cast("decimal(18,6)")
+    whole = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(whole.cast("string"), F.lit("."), F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0"))
 
 
 def double_text(c) -> Column:

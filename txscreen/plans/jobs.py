@@ -10,8 +10,6 @@ the alert table as "now", so that they are reproducible.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +95,14 @@ def velocity_alerts(spark: SparkSession, d: str) -> DataFrame:
     return S.velocity_alerts(_velocity_counts(spark, d))
 
 
+def _outputs(spark: SparkSession, purpose: str) -> J.JobOutputs:
+    """New outputs, with as many buckets as the session has shuffle partitions."""
+    return J.JobOutputs(fresh_dir(spark, purpose), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def screen_backfill(spark: SparkSession, d: str) -> DataFrame:
     """Screens the backfill into the result tables and messages; returns its alerts as stored."""
-    outputs = J.JobOutputs(fresh_dir(spark, "screen-backfill"))
-    return J.run_typed_batch(spark, _backfill(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d)).alerts
+    return J.run_typed_batch(spark, _backfill(spark, d), _outputs(spark, "screen-backfill"), 0).alerts
 
 
 def screen_backfill_highest_mode(spark: SparkSession, d: str) -> DataFrame:
@@ -113,17 +115,24 @@ def screen_backfill_custom_settings(spark: SparkSession, d: str, cfg: ScreenConf
 
 def screen_wire_batch(spark: SparkSession, d: str) -> DataFrame:
     """Screens the topic into all outputs of the job; returns its alerts as stored."""
-    outputs = J.JobOutputs(fresh_dir(spark, "screen-wire"))
-    return J.run_screen_batch(spark, _wire(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d)).alerts
+    return J.run_screen_batch(spark, _wire(spark, d), _outputs(spark, "screen-wire"), 0).alerts
 
 
 def run_screening_job(spark: SparkSession, d: str) -> DataFrame:
     """Screens the topic into all outputs of the job and counts what each holds afterwards."""
-    outputs = J.JobOutputs(fresh_dir(spark, "screening-job"))
-    J.run_screen_batch(spark, _wire(spark, d), outputs, 0, _alerts(spark, d), _clean(spark, d))
+    outputs = _outputs(spark, "screening-job")
+    outputs.start_from(spark, _alerts(spark, d), _clean(spark, d))
+    J.run_screen_batch(spark, _wire(spark, d), outputs, 0)
     return J.count_outputs(spark, outputs)
 
 
+def load_backfill_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the backfill into the result tables day by day and reports what each day changed."""
+    outputs = _outputs(spark, "load-by-day")
+    outputs.start_from(spark, _alerts(spark, d), _clean(spark, d))
+    return J.load_by_day(spark, _backfill(spark, d), outputs)
+
+
 def rule_contribution(spark: SparkSession, d: str) -> DataFrame:
     return C.rule_contribution(S.screen(_backfill(spark, d)))
 
@@ -135,8 +144,10 @@ def reused_transaction_ids(spark: SparkSession, d: str) -> DataFrame:
 def velocity_counts_skewed(spark: SparkSession, d: str) -> DataFrame:
     """Velocity counts where one account dominates; how its rows were shared out is stored beside them."""
     root = fresh_dir(spark, "velocity-skewed")
-    counts = K.write_version(spark, f"{root}/counts", S.velocity_counts_of(read_table(spark, d, "tx_backfill_skewed")))
-    K.write_version(spark, f"{root}/shares", S.velocity_shares(counts))
+    counts = S.velocity_counts_of(read_table(spark, d, "tx_backfill_skewed"))
+    counts.write.parquet(f"{root}/counts")
+    counts = spark.read.schema(counts.schema).parquet(f"{root}/counts")
+    S.velocity_shares(counts).write.parquet(f"{root}/shares")
     return counts
 
 
@@ -241,36 +252,40 @@ def account_risk_profile(spark, d):
 
 # -- sinks --------------------------------------------------------------------------
 
-def _copy_table(spark, d, name, target):
-    """Copies a table into the work folder, as version 0 of a table that can be changed in place."""
-    K.write_version(spark, target, read_table(spark, d, name))
-    return target
+def _upserted(outputs: J.JobOutputs, name: str, start: DataFrame, rows: DataFrame) -> DataFrame:
+    table = outputs.table(start.sparkSession, name)
+    table.upsert(start)
+    table.upsert(rows, version=0)
+    return table.rows()
 
 
 def upsert_clean_rows(spark: SparkSession, d: str) -> DataFrame:
     new_rows = S.clean_rows(S.flag_transactions(_backfill(spark, d)))
-    return K.write_version(spark, fresh_dir(spark, "upsert-clean"), K.merge_clean(_clean(spark, d), new_rows))
+    return _upserted(_outputs(spark, "upsert-clean"), "valid_transactions", _clean(spark, d), new_rows)
 
 
 def upsert_alert_records(spark: SparkSession, d: str) -> DataFrame:
-    new_alerts = S.screen(_backfill(spark, d)).alerts
-    return K.write_version(spark, fresh_dir(spark, "upsert-alerts"), K.merge_alerts(_alerts(spark, d), new_alerts))
+    return _upserted(_outputs(spark, "upsert-alerts"), "fraud_records", _alerts(spark, d), S.screen(_backfill(spark, d)).alerts)
 
 
 def store_results_by_date(spark: SparkSession, d: str) -> DataFrame:
     """Stores both result tables by insert date and counts what each date holds."""
     root, counts = fresh_dir(spark, "by-date"), []
     for name, table in (("fraud_records", _alerts(spark, d)), ("valid_transactions", _clean(spark, d))):
-        D.store_by_date(spark, f"{root}/{name}", table)
+        D.store_by_date(f"{root}/{name}", table)
         counts.append(D.rows_per_date(D.read_dates(spark, f"{root}/{name}", table.schema), name))
     return counts[0].unionByName(counts[1])
 
 
 def reset_result_tables(spark: SparkSession, d: str) -> DataFrame:
-    root = fresh_dir(spark, "reset")
-    tables = {name: _copy_table(spark, d, name, os.path.join(root, name))
-              for name in ("fraud_records", "valid_transactions")}
-    return K.reset_tables(spark, tables)
+    """Empties both result tables and counts what is left in them."""
+    outputs, left = _outputs(spark, "reset"), []
+    outputs.start_from(spark, _alerts(spark, d), _clean(spark, d))
+    for name in ("fraud_records", "valid_transactions"):
+        table = outputs.table(spark, name)
+        table.clear()
+        left.append(table.rows().agg(F.count(F.lit(1)).alias("rows_after")).select(F.lit(name).alias("table_name"), "rows_after"))
+    return left[0].unionByName(left[1])
 
 
 def _published(spark, messages: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txscreen.sources.sinks import read_current, write_version
-
 DATE = "created_date"
 
 
@@ -21,20 +19,21 @@ def utc_date(t: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86_400).cast("int"))
 
 
-def store_by_date(spark: SparkSession, path: str, table: DataFrame) -> None:
-    """Writes ``table`` as the next version of the table at ``path``, divided by insert date.
+def store_by_date(path: str, table: DataFrame) -> None:
+    """Writes ``table`` under ``path``, divided by insert date; a date that is there already is replaced.
 
     Rows without ``created_at`` are kept under a null date.  The first column
-    splits ranges in which many rows share one insert time.  A failed write
-    leaves the version before it in force.
+    splits ranges in which many rows share one insert time.  Old dates stay
+    readable until the whole write is done.
     """
     dated = table.withColumn(DATE, utc_date(F.col("created_at")))
-    write_version(spark, path, dated.repartitionByRange("created_at", table.columns[0]), partition_by=(DATE,))
+    (dated.repartitionByRange("created_at", table.columns[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(path))
 
 
 def read_dates(spark: SparkSession, path: str, schema: T.StructType, since=None) -> DataFrame:
     """The stored table with its ``created_date``; with ``since``, only rows inserted from then on."""
-    rows = read_current(spark, path, T.StructType([*schema.fields, T.StructField(DATE, T.DateType())]))
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(DATE, T.DateType())])).parquet(path)
     if since is None:
         return rows
     return rows.where((F.col(DATE) >= utc_date(F.lit(since))) & (F.col("created_at") >= F.lit(since)))

@@ -1,13 +1,8 @@
-"""Result sinks: keyed tables, message topics and resets.
-
-Tables are Parquet folders.  A screening run appends each batch as its own
-``batch_id`` partition, overwriting only that partition, so a retried batch
-replaces its own output and never duplicates it.  The keyed view of a
-table (latest row per key, first ``created_at``) is computed on read.
-Tables changed in place (upserts, resets) are numbered versions under
-their folder: a change writes the next version and removes no file.  An
-upsert is one union and one keyed aggregate (a single shuffle with
-map-side combine).
+"""Result sinks: logs by batch and message topics.
+
+Logs are Parquet or JSON folders.  Each batch is its own ``batch_id``
+partition and overwrites only that, so a retried batch replaces its own output
+and never duplicates it.  Tables with one row per key are in ``keyed``.
 """
 
 from __future__ import annotations
@@ -15,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscreen.schemas import (ALERT_COLUMNS, CLEAN_COLUMNS, FRAUD_RECORDS, TRANSACTION_COLUMNS,
-                              VALID_TRANSACTIONS)
+from txscreen.schemas import ALERT_COLUMNS, CLEAN_COLUMNS, TRANSACTION_COLUMNS
 
 # -- messages ---------------------------------------------------------------
 
@@ -60,14 +54,14 @@ def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema("key string, value string").json(list(paths))
 
 
-# -- keyed tables -------------------------------------------------------------
+# -- logs by batch ------------------------------------------------------------
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Writes one batch as partition ``batch_id``, replacing only that partition."""
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy("batch_id").format(fmt).save(path))
 
 
 def latest_clean_view(log: DataFrame) -> DataFrame:
@@ -78,144 +72,3 @@ def latest_clean_view(log: DataFrame) -> DataFrame:
         F.max_by(F.struct(*value_cols), order).alias("_v"),
         F.min("created_at").alias("created_at"))
     return agg.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
-
-
-def merge_clean(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Keyed upsert of clean rows into the clean table, by ``transaction_id``.
-
-    A key among the new rows takes the values of its latest new row
-    (greatest arrival, then ``record_id``); ``created_at`` stays the old
-    row's when the key was already present, else it is the earliest new
-    arrival.  Merging the same rows twice gives the same table.
-    """
-    value_cols = [c for c in CLEAN_COLUMNS if c != "transaction_id"]
-    old = table.select(
-        "transaction_id", F.struct(*value_cols).alias("_v"), "created_at",
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"),
-                 F.lit(None).cast("bigint").alias("rid")).alias("_o"))
-    new = new_rows.select(
-        "transaction_id", F.struct(*value_cols).alias("_v"), "created_at",
-        F.struct(F.lit(1).alias("src"), F.col("created_at").alias("at"),
-                 F.col("record_id").alias("rid")).alias("_o"))
-    first_key = F.struct(F.col("_o.src"), F.col("_o.at"), F.col("_o.rid"))
-    merged = old.unionByName(new).groupBy("transaction_id").agg(
-        F.max_by("_v", "_o").alias("_v"),
-        F.min_by("created_at", first_key).alias("created_at"))
-    return merged.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
-
-
-def merge_alerts(table: DataFrame, new_alerts: DataFrame) -> DataFrame:
-    """Keyed upsert of alerts by ``fraud_id``; a present id keeps its first ``created_at``."""
-    value_cols = [c for c in ALERT_COLUMNS if c != "fraud_id"]
-    old = table.select("fraud_id", F.struct(*value_cols).alias("_v"), "created_at", F.lit(0).alias("_src"))
-    new = new_alerts.select("fraud_id", F.struct(*value_cols).alias("_v"), "created_at", F.lit(1).alias("_src"))
-    merged = old.unionByName(new).groupBy("fraud_id").agg(
-        F.max_by("_v", "_src").alias("_v"),
-        F.min_by("created_at", "_src").alias("created_at"))
-    return merged.select("fraud_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at")
-
-
-def _versions(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
-    """Version numbers under ``path``; by default only those whose write was committed."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if (st.isDirectory() and name.startswith("version=") and name[8:].isdigit()
-                and (not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))):
-            out.append(int(name[8:]))
-    return sorted(out)
-
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version:06d}"
-
-
-def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest version of a versioned table (``<path>/version=N``)."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no table version under {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(path, versions[-1]))
-
-
-def write_version(spark: SparkSession, path: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Writes ``df`` as the next version of the table at ``path`` and returns it read back.
-
-    Tables changed in place are kept as numbered versions: an upsert or a
-    reset writes a new version beside the current one, so a reader never
-    sees a half-written table, a failed write leaves the current version in
-    force, and no existing file is removed.  ``df`` may read the current
-    version itself, since that folder is never touched.
-    """
-    target = _next_version(spark, path)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
-
-
-def _next_version(spark: SparkSession, path: str) -> str:
-    versions = _versions(spark, path, finished=False)
-    return version_path(path, (versions[-1] + 1) if versions else 0)
-
-
-def write_batch_once(spark: SparkSession, path: str, batch_id: int, df: DataFrame, messages: bool = False) -> None:
-    """Writes one batch of a log under its own folder, unless an earlier attempt finished it.
-
-    An attempt that died is left aside, and the next one starts a new version.
-    """
-    folder = f"{path}/batch={int(batch_id)}"
-    if _versions(spark, folder):
-        return
-    if messages:
-        write_messages(df, _next_version(spark, folder))
-    else:
-        write_version(spark, folder, df)
-
-
-def has_version(spark: SparkSession, path: str) -> bool:
-    return bool(_versions(spark, path))
-
-
-def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return bool(_versions(spark, f"{path}/batch={int(batch_id)}"))
-
-
-def batch_paths(spark: SparkSession, path: str) -> list[str]:
-    """The finished folder of every batch of a log."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for st in fs.listStatus(p):
-        folder = f"{path}/{st.getPath().getName()}"
-        found += [version_path(folder, v) for v in _versions(spark, folder)[-1:]]
-    return sorted(found)
-
-
-def upsert_clean_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
-    table = read_current(spark, path, VALID_TRANSACTIONS)
-    return write_version(spark, path, merge_clean(table, new_rows))
-
-
-def upsert_alert_table(spark: SparkSession, path: str, new_alerts: DataFrame) -> DataFrame:
-    table = read_current(spark, path, FRAUD_RECORDS)
-    return write_version(spark, path, merge_alerts(table, new_alerts.select(*ALERT_COLUMNS, "created_at")))
-
-
-def reset_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Empties each versioned table (a new, empty version with the same schema); rows left per table."""
-    counts = []
-    for name, path in tables.items():
-        schema = read_current(spark, path).schema
-        emptied = write_version(spark, path, spark.createDataFrame([], schema))
-        counts.append(emptied.agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
-                      .select(F.lit(name).alias("table_name"), "rows_after"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out

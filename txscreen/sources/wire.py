@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txscreen.schemas import STRING_FIELDS, TRANSACTION_COLUMNS, WIRE_PAYLOAD
 
@@ -21,45 +22,51 @@ NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 INTEGER_TEXT = r"^-?\d+\z"
 
 
-def is_json_object(value="value") -> Column:
-    """True when the text, trimmed of white space, is exactly one valid JSON object.
+def _payloads(value: Column) -> Column:
+    """The fields of a message in an array of one; an empty array if the text isn't exactly one JSON object.
 
-    The text is read as the only element of a list with a field behind it, so
-    anything before or after the object breaks the whole or adds an element.
+    The text is read as an element of a list that ends with its own checksum.
+    Whatever a text holds besides one object either breaks the list or keeps
+    the checksum from being the second element.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
-    whole = F.from_json(F.concat(F.lit('{"message":['), v, F.lit('],"end":1}')),
-                        "message array<struct<transaction_id: string>>, end int", strict)
-    found = F.filter(whole["message"], lambda m: m.isNotNull())
-    return F.coalesce((whole["end"] == 1) & (F.size(whole["message"]) == 1) & (F.size(found) == 1), F.lit(False))
+    mark = F.xxhash64(value).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit(',{"end":"'), mark, F.lit('"}]')),
+                         T.ArrayType(T.StructType([*WIRE_PAYLOAD.fields, T.StructField("end", T.StringType())])), strict)
+    whole = F.filter(F.array(listed), lambda x: (F.size(x) == 2) & x[0].isNotNull() & (x[1]["end"] == mark))
+    return F.coalesce(F.transform(whole, lambda x: x[0]), F.array())
+
+
+def is_json_object(value="value") -> Column:
+    """True when the text, trimmed of white space, is exactly one valid JSON object."""
+    return F.size(_payloads(F.col(value) if isinstance(value, str) else value)) > 0
+
+
+def _numbers_as_text(value: Column) -> Column:
+    """The message with quotes around the numbers in its text fields."""
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+    return F.regexp_replace(value, rf'"({"|".join(STRING_FIELDS)})"\s*:\s*({number})(?=\s*[,}}])', '"$1":"$2"')
 
 
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the 13 typed transaction fields decoded from ``value``.
+    """Adds the 13 typed transaction fields decoded from ``value``; rows that aren't one JSON object are left out.
 
-    The payload is parsed once into a struct column; the fields are taken
-    from it in a second projection (the parse is too costly to repeat per
-    field, so Catalyst keeps the two projections apart).
+    Each message is parsed once: the parse feeds ``explode``, which both
+    leaves rows out and hands the fields on. A parsed number loses its way of
+    writing, so the rare messages with a number in a text field are read again as text.
     """
-    parsed = df.select("*", F.from_json(F.col(value), WIRE_PAYLOAD).alias("_payload"))
-    partial = df.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true")
-    if str(partial).lower() != "true":
-        # Without partial results a quoted boolean would null the whole
-        # record, so the boolean is decoded on its own.
-        parsed = parsed.withColumn("_online", F.from_json(F.col(value), "is_online boolean")["is_online"])
+    parsed = df.select("*", F.explode(_payloads(F.col(value))).alias("_payload"))
+    texts = F.concat_ws("\n", *[F.col("_payload")[name] for name in STRING_FIELDS])
+    again = F.get(_payloads(_numbers_as_text(F.col(value))), F.lit(0))
+    parsed = parsed.withColumn("_payload", F.when(texts.rlike(r"(?m)^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"), again).otherwise(F.col("_payload")))
     cols = []
     for name in TRANSACTION_COLUMNS:
         raw = F.col("_payload")[name]
         if name == "amount":
-            c = F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
+            raw = F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
         elif name == "ts":
-            c = F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
-        elif name == "is_online" and "_online" in parsed.columns:
-            c = F.col("_online")
-        else:
-            c = raw
-        cols.append(c.alias(name))
+            raw = F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
+        cols.append(raw.alias(name))
     return parsed.select(*[F.col(c) for c in df.columns], *cols)
 
 
@@ -74,8 +81,7 @@ def parse_wire(wire: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` leaves repeated copies of a message in place for a
     caller that removes them inside its own shuffle.
     """
-    accepted = wire.where(is_json_object("value"))
-    typed = decode(with_arrival(accepted).select("record_id", "arrival_ms", "value"))
+    typed = decode(with_arrival(wire).select("record_id", "arrival_ms", "value"))
     out = typed.select("record_id", "arrival_ms", *TRANSACTION_COLUMNS)
     return out.dropDuplicates(["record_id"]) if dedupe else out
 
