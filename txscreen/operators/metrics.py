@@ -10,6 +10,8 @@ never re-reads raw rows.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,12 @@ def label(series: Column, name: str) -> Column:
     return F.regexp_extract(series, r"[{,]\s*" + name + r'="([^"]*)"', 1)
 
 
+def counters(samples: DataFrame) -> DataFrame:
+    """Samples of counter series; gauges are left out."""
+    name = series_name(F.col("series"))
+    return samples.where(functools.reduce(Column.__or__, [name.endswith(suffix) for suffix in COUNTER_SUFFIXES]))
+
+
 def counter_rate(samples: DataFrame, range_ms: int = 30_000) -> DataFrame:
     """Per-second increase of each counter series over the trailing range.
 
@@ -58,15 +66,11 @@ def counter_rate(samples: DataFrame, range_ms: int = 30_000) -> DataFrame:
     pairs lying inside ``(t - range, t]``: the sum over the range minus the
     delta of its first sample, whose predecessor is outside.
     """
-    name = series_name(F.col("series"))
-    is_counter = F.lit(False)
-    for suffix in COUNTER_SUFFIXES:
-        is_counter = is_counter | name.endswith(suffix)
-    counters = samples.where(is_counter).dropDuplicates(["instance", "series", "sample_ms"])
+    rows = counters(samples).dropDuplicates(["instance", "series", "sample_ms"])
     series = Window.partitionBy("instance", "series").orderBy("sample_ms")
     prev = F.lag("value").over(series)
     delta = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
-    with_delta = counters.withColumn("_delta", delta)
+    with_delta = rows.withColumn("_delta", delta)
     frame = series.rangeBetween(-(range_ms - 1), 0)
     increase = F.sum("_delta").over(frame) - F.first("_delta").over(frame)
     return with_delta.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscreen.functions.text import band, round_half_up
+from txscreen.functions.text import band, minute, round_half_up
 
 
 def frauds_per_minute(alerts: DataFrame) -> DataFrame:
@@ -22,17 +22,26 @@ def frauds_per_minute(alerts: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("value"))
 
 
-def hourly_fraud_stats(alerts: DataFrame, span: str = "24 hours") -> DataFrame:
-    """Per-minute statistics; state of minutes older than ``span`` behind the newest row is dropped."""
+def account_moments(alerts: DataFrame, span: str = "1441 minutes") -> DataFrame:
+    """Totals per account and exact ``created_at``, the first of two steps to ``hourly_report``.
+
+    No state row holds a set of accounts, and the minute at the edge of the
+    look-back can be cut at any instant. State is kept a minute longer than
+    the look-back of 24 hours, so that a row at its very edge counts even if it comes last.
+    """
     rows = alerts.where(F.col("created_at").isNotNull()).withWatermark("created_at", span)
-    return rows.groupBy(F.window("created_at", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("fraud_count"),
-        F.size(F.collect_set("account_id")).cast("bigint").alias("unique_accounts"),
-        F.avg("risk_score").alias("avg_risk"),
-        F.sum(F.abs("amount")).alias("amount_blocked"),
-        F.max("created_at").alias("_newest"),
-    ).select(F.col("w.start").alias("minute_bucket"), "fraud_count", "unique_accounts", "avg_risk",
-             "amount_blocked", "_newest")
+    return rows.groupBy("created_at", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("risk_sum"), F.count("risk_score").alias("risk_n"),
+        F.sum(F.abs("amount")).alias("amount"))
+
+
+def hourly_report(moments: DataFrame, span: str = "24 hours") -> DataFrame:
+    """Per-minute statistics over ``span`` before the newest alert."""
+    as_of = moments.agg(F.max("created_at")).scalar()
+    return moments.where(F.col("created_at") >= as_of - F.expr(f"INTERVAL {span}")).groupBy(minute("created_at").alias("minute_bucket")).agg(
+        F.sum("n").alias("fraud_count"), F.countDistinct("account_id").alias("unique_accounts"),
+        F.try_divide(F.sum("risk_sum"), F.sum("risk_n")).cast("double").alias("avg_risk"), F.sum("amount").alias("amount_blocked"),
+    ).orderBy("minute_bucket")
 
 
 def risk_timeline(alerts: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Per-account velocity counts as streaming state.
 
-Each account keeps the arrivals of its eligible rows that can still matter:
-those newer than the watermark minus the window.  A micro-batch merges its
+State is kept per account and time slice, so a busy account is spread over
+tasks. Rows in the last window of a slice are copied to the next one, which
+counts them but gives out no count for them. A slice keeps the arrivals of
+eligible rows that can still matter: those newer than the watermark minus the window.  A micro-batch merges its
 new rows into that state, counts every row with two binary searches over
 the sorted arrivals, and emits the new rows and every older row whose
 count changed because a late row fell into its window.  Counts only grow,
@@ -37,7 +39,7 @@ PAYLOAD = ["transaction_id", "amount", "currency", "merchant", "ts"]
 OUT_SCHEMA = ("record_id long, account_id string, arrival_ms long, transaction_id string, amount double, "
               "currency string, merchant string, ts long, tx_count_window long")
 STATE_SCHEMA = ("rid array<long>, arr array<long>, tid array<string>, amt array<double>, "
-                "cur array<string>, mer array<string>, ts array<long>, cnt array<long>")
+                "cur array<string>, mer array<string>, ts array<long>, cnt array<long>, home array<boolean>")
 
 
 def counts_sorted(arrivals: np.ndarray, window_ms: int) -> np.ndarray:
@@ -59,11 +61,11 @@ def make_state_fn(cfg: ScreenConfig):
         if state.exists:
             s = state.get
             old = pd.DataFrame({"record_id": s[0], "arrival_ms": s[1], "transaction_id": s[2], "amount": s[3],
-                                "currency": s[4], "merchant": s[5], "ts": s[6], "cnt": s[7]})
+                                "currency": s[4], "merchant": s[5], "ts": s[6], "cnt": s[7], "home": s[8]})
         else:
             old = pd.DataFrame({c: pd.Series(dtype=t) for c, t in [
                 ("record_id", "int64"), ("arrival_ms", "int64"), ("transaction_id", object), ("amount", "float64"),
-                ("currency", object), ("merchant", object), ("ts", "int64"), ("cnt", "int64")]})
+                ("currency", object), ("merchant", object), ("ts", "int64"), ("cnt", "int64"), ("home", bool)]})
         new = new.drop_duplicates("record_id")
         new = new[~new["record_id"].isin(old["record_id"])]
         new = new.assign(cnt=np.int64(-1))
@@ -82,14 +84,14 @@ def make_state_fn(cfg: ScreenConfig):
         # their window; older rows keep their count (their own window may
         # already be partly pruned from state).
         affected = rows["arrival_ms"].to_numpy(dtype="int64") >= first_new
-        changed = affected & (counts != stored)
+        changed = affected & (counts != stored) & rows["home"].to_numpy(dtype=bool)
         rows["cnt"] = np.where(affected, counts, stored)
         out = rows[changed]
         keep = rows[rows["arrival_ms"] >= wm - w] if wm > 0 else rows
         if len(keep):
             state.update((keep["record_id"].tolist(), keep["arrival_ms"].tolist(), keep["transaction_id"].tolist(),
                           keep["amount"].tolist(), keep["currency"].tolist(), keep["merchant"].tolist(),
-                          keep["ts"].tolist(), keep["cnt"].tolist()))
+                          keep["ts"].tolist(), keep["cnt"].tolist(), keep["home"].tolist()))
             state.setTimeoutTimestamp(max(int(keep["arrival_ms"].max()) + w + 1, wm + 1))
         else:
             state.remove()
@@ -114,8 +116,12 @@ def velocity_updates(flagged: DataFrame, cfg: ScreenConfig = ScreenConfig(), lat
     elig = flagged.where(~F.col("flag_missing_fields") & ~F.col("flag_negative_amount"))
     rows = elig.select("record_id", "account_id", "arrival_ms", *PAYLOAD,
                        F.timestamp_millis("arrival_ms").alias("_arrival"))
-    rows = rows.withWatermark("_arrival", lateness)
-    return rows.groupBy("account_id").applyInPandasWithState(
+    slice_ = F.floor(F.col("arrival_ms") / cfg.bucket_ms)
+    near_end = F.col("arrival_ms") >= (slice_ + 1) * cfg.bucket_ms - cfg.window_ms
+    homes = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    rows = rows.withWatermark("_arrival", lateness).withColumn("home", F.explode(homes))
+    rows = rows.withColumn("slice", F.when(F.col("home"), slice_).otherwise(slice_ + 1))
+    return rows.groupBy("account_id", "slice").applyInPandasWithState(
         make_state_fn(cfg), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
