@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_over, multiset_diff
-from txscreen.operators import coverage, metrics, reports, screening
+from txscreen.functions import sql
+from txscreen.operators import cases, coverage, metrics, reports, rollups, screening
 from txscreen.plans import jobs
 
 CASES = [
@@ -62,17 +63,21 @@ CASES = [
     (jobs.screen_backfill_highest_mode, screening.SCREEN_BACKFILL_HIGHEST_MODE_SQL),
     (jobs.velocity_counts_skewed, screening.VELOCITY_COUNTS_SKEWED_SQL),
     (jobs.latency_quantiles_over_resets, metrics.LATENCY_QUANTILES_OVER_RESETS_SQL),
+    (jobs.velocity_episodes, cases.VELOCITY_EPISODES_SQL),
+    (jobs.preview_settings_change, cases.PREVIEW_SETTINGS_CHANGE_SQL),
+    (jobs.maintain_minute_rollups, rollups.MAINTAIN_MINUTE_ROLLUPS_SQL),
+    (jobs.compare_ranges_in_sql, sql.COMPARE_RANGES_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_its_sql(spark, data_root, folder, job, sql):
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_its_sql(spark, data_root, folder, job, statement):
     import os
 
     d = os.path.join(data_root, folder)
     got = job(spark, d).toPandas()
-    want = duckdb_over(d).sql(sql).df()
+    want = duckdb_over(d).sql(statement).df()
     assert list(want.columns) == list(got.columns)
     only_spark, only_sql = multiset_diff(got, want)
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])

@@ -33,7 +33,8 @@ def function_definitions(cfg: ScreenConfig = ScreenConfig()) -> dict[str, str]:
     fold = "least" if cfg.score_mode == "lowest" else "greatest"
     return {
         "is_blacklisted": "CREATE OR REPLACE TEMPORARY FUNCTION is_blacklisted(account_id STRING) RETURNS BOOLEAN "
-                          f"RETURN coalesce(startswith(account_id, {_quote(cfg.blacklist_prefix)}), false)",
+                          f"RETURN coalesce(startswith(account_id, {_quote(cfg.blacklist_prefix)})"
+                          + (f" OR account_id IN ({_list(cfg.blacklist)})" if cfg.blacklist else "") + ", false)",
         "is_valid_currency": "CREATE OR REPLACE TEMPORARY FUNCTION is_valid_currency(currency STRING) RETURNS BOOLEAN "
                              f"RETURN coalesce(upper(currency) IN ({_list(cfg.valid_currencies)}), false)",
         "is_suspicious_merchant": "CREATE OR REPLACE TEMPORARY FUNCTION is_suspicious_merchant(merchant STRING) "
@@ -77,6 +78,77 @@ def register_sql(spark: SparkSession, alerts: DataFrame | None = None, clean: Da
     return names
 
 
+def report_functions(dated: bool = False) -> dict[str, str]:
+    """Name -> statement that lets SQL text call a time-bound report with times of its own, as in
+    ``SELECT * FROM frauds_per_minute(TIMESTAMP '...', TIMESTAMP '...')``.
+
+    The reports read views named ``fraud_records`` and ``valid_transactions``.
+    With ``dated``, these are stored by UTC date of insert, and a call reads only the dates it needs.
+    """
+    def since(start: str) -> str:
+        date = f" AND created_date >= date_from_unix_date(CAST(floor(unix_seconds({start}) / 86400) AS INT))" if dated else ""
+        return f"created_at >= {start}{date}"
+
+    def between(start: str, end: str) -> str:
+        date = f" AND created_date <= date_from_unix_date(CAST(floor(unix_seconds({end}) / 86400) AS INT))" if dated else ""
+        return f"{since(start)} AND created_at <= {end}{date}"
+
+    bodies = {
+        "frauds_per_minute(range_start TIMESTAMP, range_end TIMESTAMP)": (
+            "time TIMESTAMP, metric STRING, value BIGINT",
+            f"SELECT date_trunc('minute', created_at), fraud_type, count(*) FROM fraud_records WHERE {between('range_start', 'range_end')} GROUP BY ALL"),
+        "risk_timeline(range_start TIMESTAMP, range_end TIMESTAMP)": (
+            "time TIMESTAMP, avg_risk DOUBLE, max_risk INT, min_risk INT",
+            "SELECT date_trunc('minute', created_at), avg(risk_score), max(risk_score), min(risk_score) FROM fraud_records "
+            f"WHERE {between('range_start', 'range_end')} GROUP BY ALL"),
+        "hourly_fraud_stats(as_of TIMESTAMP)": (
+            "minute_bucket TIMESTAMP, fraud_count BIGINT, unique_accounts BIGINT, avg_risk DOUBLE, amount_blocked DOUBLE",
+            "SELECT date_trunc('minute', created_at), count(*), count(DISTINCT account_id), avg(risk_score), sum(abs(amount)) FROM fraud_records "
+            f"WHERE {since('as_of - INTERVAL 24 HOURS')} GROUP BY ALL"),
+        "transaction_health(as_of TIMESTAMP)": (
+            "frauds_last_hour BIGINT, valid_last_hour BIGINT, avg_risk_last_hour DOUBLE, last_fraud_detected TIMESTAMP",
+            "SELECT coalesce(sum(alert), 0), coalesce(sum(clean), 0), avg(risk), max(at) FROM ("
+            f"SELECT 1 AS alert, 0 AS clean, risk_score AS risk, created_at AS at FROM fraud_records WHERE {since('as_of - INTERVAL 1 HOUR')} "
+            f"UNION ALL SELECT 0, 1, NULL, NULL FROM valid_transactions WHERE {since('as_of - INTERVAL 1 HOUR')} "
+            "UNION ALL SELECT 0, 0, NULL, max(created_at) FROM fraud_records)"),
+        "recent_avg_risk(as_of TIMESTAMP)": (
+            "avg_risk DOUBLE, band INT",
+            "SELECT a, CASE WHEN a >= 80 THEN 2 WHEN a >= 50 THEN 1 WHEN a IS NOT NULL THEN 0 END FROM ("
+            "SELECT CAST(round(CAST(sum(risk_score) AS DECIMAL(20, 0)) / count(risk_score), 1) AS DOUBLE) AS a FROM fraud_records "
+            f"WHERE {since('as_of - INTERVAL 5 MINUTES')})"),
+        "fraud_types_last_hour(as_of TIMESTAMP)": (
+            "metric STRING, value BIGINT",
+            f"SELECT fraud_type, count(*) FROM fraud_records WHERE {since('as_of - INTERVAL 1 HOUR')} GROUP BY ALL"),
+    }
+    return {head.split("(")[0]: f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS TABLE({columns}) RETURN {body}"
+            for head, (columns, body) in bodies.items()}
+
+
+def register_reports(alerts: DataFrame, clean: DataFrame) -> None:
+    """Registers the result tables and the functions of ``report_functions`` over them."""
+    alerts.createOrReplaceTempView("fraud_records")
+    clean.createOrReplaceTempView("valid_transactions")
+    for statement in report_functions("created_date" in alerts.columns and "created_date" in clean.columns).values():
+        alerts.sparkSession.sql(statement)
+
+
+COMPARE_RANGES = """
+SELECT fraud_type, sum(current) AS current_count, sum(previous) AS previous_count, sum(current) - sum(previous) AS change
+FROM (SELECT metric AS fraud_type, value AS current, 0 AS previous FROM frauds_per_minute(:start, :end)
+      UNION ALL SELECT metric, 0, value FROM frauds_per_minute(:start - INTERVAL 30 MINUTES, :start))
+GROUP BY fraud_type
+"""
+
+COMPARE_RANGES_SQL = """
+WITH e AS (SELECT max(created_at) AS t FROM fraud_records),
+r AS (SELECT fraud_type, created_at BETWEEN t - INTERVAL 30 MINUTE AND t AS c, created_at BETWEEN t - INTERVAL 60 MINUTE AND t - INTERVAL 30 MINUTE AS p
+      FROM fraud_records, e)
+SELECT fraud_type, count(*) FILTER (WHERE c)::BIGINT AS current_count, count(*) FILTER (WHERE p)::BIGINT AS previous_count,
+       (count(*) FILTER (WHERE c) - count(*) FILTER (WHERE p))::BIGINT AS change
+FROM r WHERE c OR p GROUP BY fraud_type
+"""
+
+
 SCREEN_WITH_SQL = """
 SELECT record_id,
        coalesce(transaction_id, '') = '' OR coalesce(account_id, '') = '' AS flag_missing_fields,

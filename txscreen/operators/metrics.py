@@ -208,11 +208,39 @@ def latency_quantiles_over_resets(samples: DataFrame, range_ms: int = 60_000, qs
 
 
 def latency_percentiles(log: DataFrame) -> DataFrame:
-    """Exact median and p99 per minute (linear interpolation between order statistics)."""
-    lat = log.where(F.col("latency_s").isNotNull())
-    return lat.groupBy(F.date_trunc("minute", F.timestamp_millis("arrival_ms")).alias("minute")).agg(
-        F.percentile("latency_s", [0.5, 0.99]).alias("_p"), F.count(F.lit(1)).alias("n"),
-    ).select("minute", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p99"), "n").orderBy("minute")
+    """Exact median and p99 per minute (linear interpolation between order statistics).
+
+    A histogram of each minute tells in which bins the wanted order statistics
+    lie. Only the values of those bins, equal ones counted together, are put in order.
+    """
+    lat = F.col("latency_s")
+    # Grows with the value: 32 bins each time a latency doubles, from a microsecond on.
+    bin_ = F.when(F.isnan(lat), F.lit(1 << 20)).otherwise(F.floor(F.signum(lat) * F.log2(1 + F.abs(lat) * 1e6) * 32)).cast("int")
+    rows = log.where(lat.isNotNull()).select(F.date_trunc("minute", F.timestamp_millis("arrival_ms")).alias("minute"), bin_.alias("bin"), lat.alias("x"))
+
+    def ranked(counts: DataFrame, part: list[str], order: str) -> DataFrame:
+        """Adds ``upto``, the running count in order of value."""
+        return counts.withColumn("upto", F.sum("c").over(Window.partitionBy(*part).orderBy(order)))
+
+    bins = ranked(rows.groupBy("minute", "bin").agg(F.count(F.lit(1)).alias("c")), ["minute"], "bin")
+    bins = bins.withColumn("n", F.sum("c").over(Window.partitionBy("minute")))
+    ranks = {}
+    for name, q in (("p50", 0.5), ("p99", 0.99)):
+        h = (F.col("n") - 1) * F.lit(q)
+        ranks[name] = (F.floor(h), F.least(F.floor(h) + 1, F.col("n") - 1), h - F.floor(h))
+
+    def holds(rank: Column) -> Column:
+        return (rank < F.col("upto")) & (rank >= F.col("upto") - F.col("c"))
+
+    wanted = bins.where(functools.reduce(Column.__or__, [holds(r) for low, high, _ in ranks.values() for r in (low, high)]))
+    wanted = wanted.select("minute", "bin", "n", (F.col("upto") - F.col("c")).alias("before"))
+    values = ranked(rows.join(wanted, ["minute", "bin"]).groupBy("minute", "bin", "before", "n", "x").agg(F.count(F.lit(1)).alias("c")),
+                    ["minute", "bin"], "x").withColumn("upto", F.col("upto") + F.col("before"))
+    found = [F.max(F.when(holds(r), F.col("x"))).alias(f"{name}_{end}")
+             for name, (low, high, _) in ranks.items() for end, r in (("low", low), ("high", high))]
+    between = lambda name: F.col(f"{name}_low") + ranks[name][2] * (F.col(f"{name}_high") - F.col(f"{name}_low"))
+    return values.groupBy("minute", "n").agg(*found).select(
+        "minute", between("p50").alias("p50"), between("p99").alias("p99"), "n").orderBy("minute")
 
 
 def latency_percentiles_approx(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

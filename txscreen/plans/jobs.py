@@ -10,15 +10,20 @@ the alert table as "now", so that they are reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.config import ScreenConfig
 from txscreen.functions.rules import FLAG_COLUMNS
+from txscreen.functions.sql import COMPARE_RANGES, SCREEN_WITH_SQL, register_reports, register_sql
+from txscreen.operators import cases as E
 from txscreen.operators import coverage as C
 from txscreen.operators import metrics as M
 from txscreen.operators import quality as Q
 from txscreen.operators import reports as R
+from txscreen.operators import rollups as U
 from txscreen.operators import screening as S
 from txscreen.operators import synth as G
 from txscreen.operators.watchlist import watchlist_screen as _watchlist_screen
@@ -159,6 +164,15 @@ def velocity_hot_accounts(spark: SparkSession, d: str) -> DataFrame:
     return S.velocity_hot_accounts(_velocity_counts(spark, d))
 
 
+def velocity_episodes(spark: SparkSession, d: str) -> DataFrame:
+    return E.velocity_episodes(S.screen(_backfill(spark, d)).rows)
+
+
+def preview_settings_change(spark: SparkSession, d: str, cfg: ScreenConfig = CUSTOM_SETTINGS) -> DataFrame:
+    """Per alert type, what proposed settings would add to the backfill's alerts and what they would lose."""
+    return E.settings_change(S.screen(_backfill(spark, d)).alerts, S.screen(_backfill(spark, d), cfg).alerts)
+
+
 def sink_width_violations(spark: SparkSession, d: str) -> DataFrame:
     screened = S.screen(_backfill(spark, d))
     return Q.width_violations(screened.alerts, screened.clean)
@@ -250,6 +264,19 @@ def account_risk_profile(spark, d):
     return R.account_risk_profile(_alerts(spark, d), _clean(spark, d))
 
 
+def maintain_minute_rollups(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the figures of the alert table, and adds those of the backfill's alerts day by day."""
+    path = fresh_dir(spark, "minute-rollups")
+    U.add_alerts(path, _alerts(spark, d), -1)
+    alerts, day = f"{path}-alerts", F.floor(F.unix_seconds("created_at") / 86_400)
+    new = S.screen(_backfill(spark, d)).alerts.withColumn("day", day)
+    new.write.partitionBy("day").parquet(alerts)
+    new = spark.read.schema(new.schema).parquet(alerts)
+    for (number,) in new.select("day").distinct().orderBy("day").collect():  # a row per day
+        U.add_alerts(path, new.where(F.col("day") == number), number)
+    return U.minute_figures(spark, path)
+
+
 # -- sinks --------------------------------------------------------------------------
 
 def _upserted(outputs: J.JobOutputs, name: str, start: DataFrame, rows: DataFrame) -> DataFrame:
@@ -389,8 +416,6 @@ def inject_bursts(spark, d, rate: float = 0.01, seed: int = 42):
 
 def sql_screening_functions(spark: SparkSession, d: str) -> DataFrame:
     """Registers the SQL functions and report views, then screens the backfill in SQL."""
-    from txscreen.functions.sql import SCREEN_WITH_SQL, register_sql
-
     _backfill(spark, d).createOrReplaceTempView("tx_backfill")
     register_sql(spark, _alerts(spark, d), _clean(spark, d))
     flags = spark.sql(SCREEN_WITH_SQL.format(table="tx_backfill"))
@@ -404,3 +429,14 @@ def sql_screening_functions(spark: SparkSession, d: str) -> DataFrame:
                  OR flag_structuring OR flag_high_amount OR flag_invalid_currency OR flag_suspicious_merchant
                  OR flag_future_timestamp OR flag_round_online OR flag_late_transaction AS flagged
         FROM screened_flags""")
+
+
+def compare_ranges_in_sql(spark: SparkSession, d: str) -> DataFrame:
+    """Compares the alerts of the last half hour with those of the half hour before, by SQL functions over tables stored by date."""
+    root, tables = fresh_dir(spark, "sql-by-date"), []
+    for name, table in (("fraud_records", _alerts(spark, d)), ("valid_transactions", _clean(spark, d))):
+        D.store_by_date(f"{root}/{name}", table)
+        tables.append(D.read_dates(spark, f"{root}/{name}", table.schema))
+    register_reports(*tables)
+    end = tables[0].agg(F.max("created_at")).first()[0]
+    return spark.sql(COMPARE_RANGES, {"start": end - dt.timedelta(minutes=30), "end": end})
