@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<svg(?=[\s/>])[^>]*/>"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 #: Elements that flow with the words around them; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -111,17 +111,42 @@ def _is_around(tag: str, attributes: str, in_article: bool, ignored: set[str]) -
     return tag in AROUND or (tag == "header" and not in_article) or not _around_names(attributes) <= ignored
 
 
+def _ends(pieces: list[re.Match[str]]) -> dict[int, tuple[int, bool]]:
+    """For each start tag, the piece that ends its element, and whether that is its own end tag.
+
+    An end tag also ends what was opened inside its element and never closed.
+    """
+    ends: dict[int, tuple[int, bool]] = {}
+    opened: list[tuple[str, int]] = []
+    counts: Counter[str] = Counter()
+    for i, m in enumerate(pieces):
+        tag = (m[3] or "").lower()
+        if tag and not m[2] and tag not in VOID:
+            opened.append((tag, i))
+            counts[tag] += 1
+        elif tag and counts[tag]:
+            while True:
+                inner, start = opened.pop()
+                counts[inner] -= 1
+                ends[start] = i, inner == tag
+                if inner == tag:
+                    break
+    return ends
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, int]]:
     """Pieces of a page as (kind, text, whether in a marked article, number of words).
 
     The kind is ``word`` for text, ``around`` for all that lies in menus,
     adverts and the like, or else the name of a tag, which carries no text.
+    An element that is left out goes on to its end tag, with all articles in it, such as comments and teasers. One
+    without an end tag stops where an article begins, as does a form, since some pages put everything into one.
     """
-    at = article = depth = 0
-    around = ""  # the element that is being left out, and how deep it is nested in itself
+    at = article = 0
+    around, until, closed = False, -1, False  # whether an element is being left out, and how that ends
     pieces = list(TOKEN.finditer(page))
-    ignored = wrappers(page, pieces)
-    for m in pieces:
+    ignored, ends = wrappers(page, pieces), _ends(pieces)
+    for i, m in enumerate(pieces):
         if m.start() > at:
             text = page[at:m.start()]
             yield ("around" if around else "word"), text, article > 0, len(text.split())
@@ -129,15 +154,13 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, int]]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag in ARTICLE:  # also ends an element that was never closed
-            if not (around and article):
-                around, article = "", max(0, article + (-1 if m[2] else 1))
-        elif around:
-            if tag == around:
-                depth += -1 if m[2] else 1
-                around = around if depth else ""
-        elif not m[2] and tag not in VOID and _is_around(tag, m[4], article > 0, ignored):
-            around, depth = tag, 1
+        own_end = around and i == until
+        around = around and not own_end and (closed or article > 0 or tag not in ARTICLE)
+        if tag in ARTICLE and not around:
+            article = max(0, article + (-1 if m[2] else 1))
+        elif not around and not own_end and not m[2] and tag not in VOID and _is_around(tag, m[4], article > 0, ignored):
+            until, closed = ends.get(i, (-1, False))
+            around, closed = True, closed and tag != "form"
         yield ("around" if around else tag), "", article > 0, 0
     if at < len(page):
         yield ("around" if around else "word"), page[at:], article > 0, len(page[at:].split())
@@ -156,7 +179,7 @@ def token_weights(pages: DataFrame, smoothing: float = 1.0) -> dict[str, float]:
                 own = list(tokens(page.as_py() or ""))
                 if any(inside for _, _, inside, _ in own):
                     for kind, text, inside, n in own:
-                        counts[kind[:20], inside] += n if text else 1
+                        counts[kind, inside] += n if text else 1
         rows = list(counts.items())
         yield pa.RecordBatch.from_arrays([pa.array([k for (k, _), _ in rows], pa.string()), pa.array([i for (_, i), _ in rows], pa.bool_()),
                                           pa.array([n for _, n in rows], pa.int64())], ["kind", "inside", "n"])
