@@ -5,20 +5,29 @@ Each stage takes the documents that the one before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txscreen.llm import jobs
 from txscreen.llm.exact_duplicates import DigestIndex, exact_duplicates
 from txscreen.llm.mixing import mix, repeated
 from txscreen.llm.near_duplicates import near_duplicates
 from txscreen.llm.sentence_pieces import encode_documents
-from txscreen.llm.storage import work_folder
+from txscreen.llm.storage import materialise, work_folder
+
+
+ROW = "_row"
 
 
-def _keep(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that ``judged`` keeps; those without an id can't be told apart and stay."""
-    dropped = judged.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+def _one_of_each(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, told apart by where they lie in their files, since ids may repeat or be null."""
+    if not docs.inputFiles():
+        docs = materialise(docs)
+    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+    docs = docs.withColumn(ROW, place)
+    return docs.join(judge(docs).where("not kept").select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +39,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text."""
     index = DigestIndex(spark, work_folder(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _keep(docs, exact_duplicates(docs, index))
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows, index, id_col=ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, id_col=ROW))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
