@@ -9,9 +9,9 @@ confirmed pairs are linked. The work is kept linear in large groups:
   that a group of near copies becomes one component by a number of pairs in
   proportion to its size.
 * Lists that lie within one component hold no missing link and are skipped.
-  On the others, each document is looked up under its rarest values only: two
-  documents that agree in ``matches`` of n coordinates share one among their
-  n - matches + 1 rarest.
+  Documents on the others meet only under their rarest shingles, of which two
+  sets that overlap enough must share one. So pages that share nothing but their
+  frame, however many they are, never meet.
 * Documents that meet so have their odd sketches compared at once. A sketch
   holds, per bucket of shingles, whether their number is odd. Two sketches
   differ in at most as many places as their sets do, so a pair whose sketches
@@ -101,28 +101,46 @@ def _near_enough(x_sketch: Column, x_size: Column, sketch: Column, size: Column,
     return (100 + percent) * apart <= (100 - percent) * (x_size + size)
 
 
-def _across_components(shared: DataFrame, roots: DataFrame, signed: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Pairs in different components that share one of their rarest values and may have sets that are alike."""
-    posted = shared.select("key", "id", "size").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("part"))
-    posted = materialise(posted)
-    lists = (posted.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
-             .agg(F.sum("n").alias("length"), F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"))
-             .where("parts > 1").drop("parts"))
-    mixed = posted.join(lists, "key")
-    rarest = Window.partitionBy("id").orderBy("length", "key")
-    prefix = materialise(mixed.withColumn("place", F.row_number().over(rarest))
-                         .withColumn("values", F.count("*").over(Window.partitionBy("id")))
-                         .where(F.col("place") <= F.col("values") - matches + 1)
-                         .join(signed.select("id", "sketch"), "id")
-                         .select("key", "id", "size", "part", "sketch", (F.col("part") == F.col("largest")).alias("common")))
+def _listed(sets: DataFrame) -> DataFrame:
+    """Of (id, hashes): a row for each shingle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, 64) for batch in batches for at in range(0, batch.num_rows, 64)):
+            found = [np.frombuffer(h.as_buffer(), np.int64) for h in part.column("hashes")]
+            ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["id", "shingle"])
+
+    return sets.select("id", "hashes").mapInArrow(run, "id long, shingle long")
+
+
+def _across_components(shared: DataFrame, roots: DataFrame, signed: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Pairs in different components that share one of their rarest shingles and may have sets that are alike."""
+    posted = materialise(shared.select("key", "id").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("part")))
+    lists = posted.groupBy("key", "part").agg(F.lit(1)).groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
+    able = materialise(posted.join(lists, "key").groupBy("id").agg(F.first("part").alias("part"), F.count("*").alias("values"))
+                       .where(F.col("values") >= matches).drop("values"))
+
+    # Sets of n and m >= n shingles overlap in 2 * percent / (100 + percent) of n and in percent of m at least. So one of them
+    # is among the rarest of both, as many as are left beside such an overlap and one more.
+    listed = materialise(_listed(sets.join(able, "id", "left_semi")))
+    ranked = listed.join(listed.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    size = F.col("size")
+    rarest = (ranked.withColumn("place", place).join(able, "id").join(signed.select("id", "size", "sketch"), "id")
+              .withColumn("smaller", F.col("place") <= size - F.ceil(size * 2 * percent / (100 + percent)) + 1)
+              .where((F.col("place") <= size - F.ceil(size * percent / 100) + 1) & (F.col("n") > 1)))
+    rarest = materialise(rarest.select("shingle", "id", "part", "size", "sketch", "smaller"))
+    largest = (rarest.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
+    rarest = materialise(rarest.join(largest, "shingle").withColumn("common", F.col("part") == F.col("largest")).drop("largest", "parts"))
     # A pair has at most one member in the list's largest component, so one side can leave that component out.
-    rare = prefix.where("not common").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"),
-                                             F.col("size").alias("x_size"), F.col("sketch").alias("x_sketch"))
-    return (rare.join(prefix, "key").where("x_part <> part and (common or x < id)")
+    rare = rarest.where("not common").select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("id", "part", "size", "sketch", "smaller")])
+    return (rare.join(rarest, "shingle").where("x_part <> part and (common or x_id < id)")
+            .where("(x_smaller and x_size <= size) or (smaller and size <= x_size)")
             .where(100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size"))
             .where(_near_enough(F.col("x_sketch"), F.col("x_size"), F.col("sketch"), F.col("size"), percent))
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+            .select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b")).distinct())
 
 
 def _agreeing(pairs: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
@@ -133,14 +151,14 @@ def _agreeing(pairs: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75,
-                    coordinates: int = 128, matches: int = 81) -> DataFrame:
+                    coordinates: int = 128, matches: int = 76) -> DataFrame:
     """Groups documents that reach each other through near-duplicate links.
 
     Texts are lower-cased (A-Z) and split at white space; the set of a text
     holds its runs of ``width`` words, or the whole sequence if it is shorter.
     Two documents are linked if their sets overlap in ``percent`` of their
-    union. Of such pairs, signatures find all but about one in 2,000 at
-    exactly 75 %, and all but one in a million at 80 %.
+    union. Of such pairs, signatures find all but about 3 in 100,000 at
+    exactly 75 %, and fewer are missed the more alike they are.
 
     Returns a row for each input row: the id, ``n_shingles``,
     ``component_id`` (the smallest id reachable, itself included) and
@@ -165,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = (shared.join(hubs, "key").where("id <> hub.id").groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
              .agg(F.count("*").alias("n")).where(F.col("n") >= matches // 4).select("a", "b"))
     links = materialise(confirmed(stars, sets, percent))
-    rest = _agreeing(_across_components(shared, components(links), classes, matches, percent), classes, matches)
+    rest = _agreeing(_across_components(shared, components(links), classes, sets, matches, percent), classes, matches)
     roots = components(links.union(materialise(confirmed(rest, sets, percent))))
 
     grouped = materialise(classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
