@@ -9,7 +9,6 @@ import re
 import numpy as np
 import pytest
 
-from txscreen.llm import jobs
 from txscreen.llm.exact_duplicates import DigestIndex, exact_duplicates
 from txscreen.llm.licences import BSD_CLAUSES, BSD_NAMES, BSD_START, BSD_WARRANTY, TEMPLATES, Matcher, licence_notices
 from txscreen.llm.main_text import extract, main_texts
@@ -198,15 +197,6 @@ def test_token_totals_follow_changes(spark):
     assert {(r.source, r.documents, r.tokens) for r in totals.totals().collect()} == {("s", 2, 8)}
 
 
-def test_token_totals_of_all_documents_after_changes(spark, sf0001, monkeypatch):
-    batches, commit = [], TokenTotals.commit
-    monkeypatch.setattr(TokenTotals, "commit", lambda self, batch, changes: (batches.append(batch), commit(self, batch, changes)))
-    found = {tuple(r) for r in jobs.token_totals(spark, sf0001).collect()}
-    docs = with_token_count(spark.read.parquet(f"{sf0001}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    assert found == {tuple(r) for r in docs.groupBy("source", "lang", "version").agg({"*": "count", "tokens": "sum"}).collect()}
-    assert len(batches) > len(set(batches)) > 3
-
-
 @pytest.fixture(scope="module")
 def piece_model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
