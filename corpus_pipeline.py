@@ -22,11 +22,15 @@ ROW = "_row"
 
 
 def _one_of_each(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents that ``judge`` keeps, told apart by where they lie in their files, since ids may repeat or be null."""
+    """The documents that ``judge`` keeps, told apart by a key of their own, since ids may repeat or be null.
+
+    Its upper bits come from what a row holds, so that reruns keep the same
+    documents, and its lower 24 from where the row lies, so that repeated rows differ.
+    """
     if not docs.inputFiles():
         docs = materialise(docs)
-    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
-    docs = docs.withColumn(ROW, place)
+    content, place, low = F.xxhash64(*docs.columns), F.xxhash64("_metadata.file_path", "_metadata.row_index"), (1 << 24) - 1
+    docs = docs.withColumn(ROW, content.bitwiseAND(F.lit(~low)).bitwiseOR(place.bitwiseAND(F.lit(low))))
     return docs.join(judge(docs).where("not kept").select(ROW), ROW, "left_anti").drop(ROW)
 
 
