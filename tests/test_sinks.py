@@ -6,6 +6,7 @@ import json
 import os
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +14,7 @@ from compare import multiset_diff
 
 from txscreen.operators import screening as S
 from txscreen.operators.reports import recent_avg_risk
-from txscreen.plans.screen_job import JobOutputs, count_outputs, load_by_day, run_screen_batch
+from txscreen.plans.screen_job import JobOutputs, count_outputs, load_by_day, rescreen_clean_table, run_screen_batch
 from txscreen.schemas import FRAUD_RECORDS, VALID_TRANSACTIONS
 from txscreen.sources import sinks as K
 from txscreen.sources.by_date import read_dates, store_by_date
@@ -165,3 +166,35 @@ def test_tables_by_date_read_back_whole_and_reports_read_few_dates(spark, odd, c
     assert len(recent.inputFiles()) > 0
     recent.explain("formatted")
     assert "PartitionFilters: [isnotnull(created_date" in capsys.readouterr().out
+
+
+def test_removed_keys_stay_out_until_written_again(spark):
+    table = _table(spark, "test-remove", T.StructType([VALID_TRANSACTIONS["transaction_id"], VALID_TRANSACTIONS["account_id"], VALID_TRANSACTIONS["created_at"]]))
+    rows = spark.createDataFrame([("x", "A"), ("y", None)], "transaction_id string, account_id string").withColumn("created_at", F.lit(None).cast("timestamp"))
+    table.upsert(rows)
+    for _ in range(2):
+        table.remove(rows.where("transaction_id = 'x'"), 1)
+        assert [r.transaction_id for r in table.rows().collect()] == ["y"]
+    assert [tuple(r) for r in table.history().collect()] == [(-1, 2, 0)]
+    table.upsert(rows, 2)
+    assert table.rows().count() == 2
+
+
+def test_rescreening_moves_each_flagged_row_once(spark, odd, monkeypatch):
+    outputs = JobOutputs(fresh_dir(spark, "test-rescreen"), 4)
+    clean = spark.read.parquet(os.path.join(odd, "valid_transactions.parquet"))
+    outputs.start_from(spark, spark.read.parquet(os.path.join(odd, "fraud_records.parquet")), clean)
+
+    def ids(name):
+        return {r[0] for r in outputs.table(spark, name).rows().select("transaction_id" if name == "valid_transactions" else "fraud_id").collect()}
+
+    before, alerts = ids("valid_transactions"), ids("fraud_records")
+    with monkeypatch.context() as failing:  # the run dies after storing the alerts
+        failing.setattr(KeyedTable, "remove", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rescreen_clean_table(spark, outputs, 0)
+    moved = {r.transaction_id for r in rescreen_clean_table(spark, outputs, 0).collect()}
+    left = ids("valid_transactions")
+    assert moved and left | moved == before and not left & moved
+    assert len(ids("fraud_records")) == len(alerts) + len(moved)
+    assert rescreen_clean_table(spark, outputs, 1).count() == 0 and ids("valid_transactions") == left

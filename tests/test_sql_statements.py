@@ -6,7 +6,7 @@ import pytest
 
 from compare import duckdb_over, multiset_diff
 from txscreen.functions import sql
-from txscreen.operators import cases, coverage, metrics, reports, rollups, screening
+from txscreen.operators import cases, coverage, dashboard, metrics, quality, reports, rescreen, rollups, screening
 from txscreen.plans import jobs
 
 CASES = [
@@ -67,6 +67,9 @@ CASES = [
     (jobs.preview_settings_change, cases.PREVIEW_SETTINGS_CHANGE_SQL),
     (jobs.maintain_minute_rollups, rollups.MAINTAIN_MINUTE_ROLLUPS_SQL),
     (jobs.compare_ranges_in_sql, sql.COMPARE_RANGES_SQL),
+    (jobs.dashboard_at, dashboard.DASHBOARD_AT_SQL),
+    (jobs.rescreen_clean_table, rescreen.RESCREEN_CLEAN_TABLE_SQL),
+    (jobs.schema_violations, quality.SCHEMA_VIOLATIONS_SQL),
 ]
 
 

@@ -6,9 +6,12 @@ The messages below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from txscreen.functions.text import stamp
+from txscreen.operators.quality import schema_violations
+from txscreen.schemas import STRING_FIELDS
 from txscreen.sources.wire import dead_letters, is_json_object, parse_wire
 
 AT = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -91,3 +94,17 @@ def test_times_are_written_in_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     # The third is 02:00 on the day on which clocks in that zone skip the hour from 2 to 3.
     assert [r.t for r in rows] == ["1970-01-01 00:00:00.000", "1969-12-31 23:59:59.999", "2026-03-08 07:00:00.000", None]
+
+
+def test_schema_violations(spark):
+    # Made-up messages with one departure each, beside fields that are right.
+    right = dict.fromkeys(STRING_FIELDS, "x") | {"amount": 1, "ts": 5, "is_online": True}
+    texts = [json.dumps(right), json.dumps(right | {"amount": "1", "Ts": None}), json.dumps(right | {"ts": 5.0}), json.dumps(right | {"ts": 1 << 63}),
+             json.dumps(right | {"currency": None}), json.dumps({k: v for k, v in right.items() if k != "merchant"}),
+             json.dumps(right)[:-1] + ', "more": {"a": 1, "a": 2}}', json.dumps(right | {"card_type": 0}).replace("0", '{"a": 1, "a": 2}'), "{", None]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts + texts)], "n long, s long, value string").selectExpr(
+        f"n % {len(texts)} AS record_id", f"timestamp_millis(n % {len(texts)}) AS broker_ts", "value")
+    assert {tuple(r) for r in schema_violations(rows).collect()} == {
+        ("amount", "wrong_type", 1, 1, 1), ("Ts", "unknown", 1, 1, 1), ("ts", "wrong_type", 2, 2, 3), ("currency", "null", 1, 4, 4),
+        ("merchant", "missing", 1, 5, 5), ("more", "unknown", 1, 6, 6), ("card_type", "wrong_type", 1, 7, 7)}
+    assert schema_violations(rows.limit(0)).count() == 0

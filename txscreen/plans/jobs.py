@@ -20,6 +20,7 @@ from txscreen.functions.rules import FLAG_COLUMNS
 from txscreen.functions.sql import COMPARE_RANGES, SCREEN_WITH_SQL, register_reports, register_sql
 from txscreen.operators import cases as E
 from txscreen.operators import coverage as C
+from txscreen.operators import dashboard as B
 from txscreen.operators import metrics as M
 from txscreen.operators import quality as Q
 from txscreen.operators import reports as R
@@ -70,6 +71,10 @@ def dead_letter_wire(spark: SparkSession, d: str) -> DataFrame:
     return dead_letters(_wire(spark, d))
 
 
+def schema_violations(spark: SparkSession, d: str) -> DataFrame:
+    return Q.schema_violations(_wire(spark, d))
+
+
 # -- screening ------------------------------------------------------------------
 
 def flag_transactions(spark: SparkSession, d: str) -> DataFrame:
@@ -138,6 +143,14 @@ def load_backfill_by_day(spark: SparkSession, d: str) -> DataFrame:
     return J.load_by_day(spark, _backfill(spark, d), outputs)
 
 
+def rescreen_clean_table(spark: SparkSession, d: str) -> DataFrame:
+    """Screens the clean table again and moves what is flagged now to the alert table; returns the moved rows."""
+    outputs = _outputs(spark, "rescreen")
+    outputs.start_from(spark, _alerts(spark, d), _clean(spark, d))
+    return J.rescreen_clean_table(spark, outputs, 0).select(
+        "transaction_id", "account_id", "amount", "currency", "merchant", "fraud_type", "fraud_reason", "risk_score", "original_ts")
+
+
 def rule_contribution(spark: SparkSession, d: str) -> DataFrame:
     return C.rule_contribution(S.screen(_backfill(spark, d)))
 
@@ -264,6 +277,14 @@ def account_risk_profile(spark, d):
     return R.account_risk_profile(_alerts(spark, d), _clean(spark, d))
 
 
+def dashboard_at(spark: SparkSession, d: str, as_of_ms: int | None = None) -> DataFrame:
+    """Every dashboard panel at a moment in epoch ms, by default that of the newest counter sample."""
+    samples = _samples(spark, d)
+    if as_of_ms is None:
+        as_of_ms = samples.agg(F.max("sample_ms")).first()[0]
+    return B.dashboard_at(_alerts(spark, d), _clean(spark, d), samples, as_of_ms)
+
+
 def maintain_minute_rollups(spark: SparkSession, d: str) -> DataFrame:
     """Stores the figures of the alert table, and adds those of the backfill's alerts day by day."""
     path = fresh_dir(spark, "minute-rollups")
