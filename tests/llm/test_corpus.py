@@ -176,6 +176,19 @@ def test_each_licence_text_is_told_from_its_neighbours():
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("LGPL-2.1", "This software is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
      "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("GPL-1.0", "Licensed under the GNU General Public License v1."),
+    ("GPL", "Licensed under the GNU General Public License v9."),
+    ("GPL", "Some words. It is under the GNU General Public License."),
+    ("MPL-1.0", "Licensed under the Mozilla Public License, version 1.0."),
+    ("Apache-2.0", "Apache License\n    Version 2.0, January 2004\n http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"),
+    ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x = 1;"),
+    ("MIT", "# SPDX-License-Identifier: MIT"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+     "Version 1.3 or any later version published by the Free Software Foundation; with no Invariant Sections"),
     ("BSD-2-Clause", f"{BSD_START} {BSD_CLAUSES} {BSD_WARRANTY}".replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR")),
     ("BSD-3-Clause", f"{BSD_START} {BSD_CLAUSES} {BSD_NAMES} {BSD_WARRANTY}".replace("the copyright holder", "Example Ltd")),
 ])
@@ -183,6 +196,41 @@ def test_licence_notices_in_other_words(licence, text):
     assert [n["licence"] for n in Matcher(TEMPLATES, 0.8).find(text)] == [licence]
 
 
+def test_notices_of_unknown_versions_and_repeated_notices():
+    matcher = Matcher(TEMPLATES, 0.8)
+    assert matcher.find("Licensed under the Mozilla Public License, version 7.3.") == []
+    many = matcher.find("Released under the MIT License. Some other words here. " * 3000)
+    assert [n["first_word"] for n in many] == [9 * i for i in range(3000)]
+
+
+def test_notices_equal_a_plain_scan():
+    # Made-up texts: notices with words replaced, among other words.
+    draw = np.random.default_rng(3)
+    names = {"MIT": TEMPLATES["MIT"][:2], "CC-BY-4.0": TEMPLATES["CC-BY-4.0"][:2], "ISC": TEMPLATES["ISC"][:1]}
+    matcher = Matcher(names, 0.8)
+
+    def pairs(text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        return list(zip(words, words[1:]))
+
+    for _ in range(200):
+        name = str(draw.choice(list(names)))
+        words = str(draw.choice(names[name])).split()
+        for place in draw.choice(len(words), min(len(words), int(draw.integers(0, 4))), replace=False):
+            words[place] = "other"
+        text = "some words before " + " ".join(words) + " and after"
+        row, fits = pairs(text), set()
+        for licence, texts in names.items():
+            for t in texts:
+                own, size = set(pairs(t)), min(len(pairs(t)), len(row))
+                for i in range(len(row) - size + 1):
+                    stretch = set(row[i:i + size])
+                    if 2 * len(stretch & own) >= 0.8 * (len(stretch) + len(own)) and (licence != "CC-BY-4.0" or "4.0" in text):
+                        fits.add(licence)
+        found = {n["licence"] for n in matcher.find(text)}
+        assert found <= fits and bool(found) == bool(fits), text
+
+
 def test_token_totals_follow_changes(spark):
     docs = with_token_count(spark.createDataFrame([(1, "a b c", "s", "en"), (2, None, "s", "en"), (3, "hello", None, None)],
                                                   "doc_id long, text string, source string, lang string"),

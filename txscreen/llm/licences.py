@@ -3,11 +3,13 @@
 Texts and templates are lower-cased (A-Z) and reduced to words of letters and
 digits. A notice is a stretch of words as long as its template. A template is
 tried only where the document has enough of its bigrams for the wanted
-coefficient, which rules out nearly all pairs.
+coefficient, which rules out nearly all pairs. A version that a template states
+must be the one that the notice states, as one number hardly changes the coefficient.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -63,6 +65,25 @@ def _gnu(name: str, version: str, dated: str) -> tuple[str, ...]:
           "option) any later version." for kind in ("program", "library")),
         *(f"This {kind} {terms} {name} version {version} as published by the Free Software Foundation." for kind in ("program", "library")),
         f"GNU {name} Version {version}, {dated} Free Software Foundation, Inc.",
+        f"GNU {name} Version {version}, {dated.partition(' Copyright')[0]}",
+    )
+
+
+def _eclipse(version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under the Eclipse Public License, version {version}.",
+        f"Eclipse Public License - v {version}",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        f"v{version} which accompanies this distribution, and is available at",
+    )
+
+
+def _free_documentation(version: str, dated: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under the GNU Free Documentation License, version {version}.",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+        f"Version {version} or any later version published by the Free Software Foundation",
+        f"GNU Free Documentation License Version {version}, {dated}",
     )
 
 
@@ -98,7 +119,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
     ),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989 Copyright (C) 1989"),
     "GPL-2.0": _gnu("General Public License", "2", "June 1991 Copyright (C) 1989, 1991"),
     "GPL-3.0": _gnu("General Public License", "3", "29 June 2007 Copyright (C) 2007"),
     "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991 Copyright (C) 1991"),
@@ -117,6 +140,20 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except "
         "in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
     ),
+    "MPL-1.0": ("Licensed under the Mozilla Public License, version 1.0.",),
+    "EPL-1.0": _eclipse("1.0"),
+    "EPL-2.0": _eclipse("2.0"),
+    "GFDL-1.2": _free_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _free_documentation("1.3", "3 November 2008"),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+        "compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
     **_creative_commons(),
     "CC0-1.0": (
         "Licensed under CC0 1.0.",
@@ -137,10 +174,29 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+for _id in [*TEMPLATES]:
+    if " " not in _id:
+        ends = ("", "-only", "-or-later") if "GPL" in _id or "GFDL" in _id else ("",)
+        TEMPLATES[_id] += tuple(f"SPDX-License-Identifier: {_id}{end}" for end in ends)
+# GNU licences that are named without a version.
+for _id, _name in (("GPL", "General Public License"), ("LGPL", "Lesser General Public License"), ("AGPL", "Affero General Public License")):
+    TEMPLATES[_id] = (f"Licensed under the GNU {_name}.",)
+
+#: A number after "version", "v", "licence" or a hyphen, or any number with a point.
+VERSION = re.compile(r"(?:\bversion|\bv\.?|\blicen[cs]e|-)[\s,:(]*(\d+(?:\.\d+)*)|\b(\d+\.\d+)\b", re.IGNORECASE)
+
 
-def _bigrams(text: str | None) -> np.ndarray:
-    words = word_hashes((text or "").encode("utf-8", "replace"), PUNCTUATION)[0]
-    return mix(words[:-1] * np.uint64(BASE) + words[1:])
+def stated_version(text: str) -> str | None:
+    """The first version in a text, without a final ``.0``; null if there is none."""
+    found = VERSION.search(text)
+    return (found[1] or found[2]).removesuffix(".0") if found else None
+
+
+def _bigrams(text: str | None) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Hashes of the word bigrams, the byte at which each word begins, and the bytes."""
+    raw = (text or "").encode("utf-8", "replace")
+    words, starts = word_hashes(raw, PUNCTUATION)
+    return mix(words[:-1] * np.uint64(BASE) + words[1:]), starts, raw
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -153,26 +209,36 @@ class Matcher:
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], least: float):
         self.least = least
-        self.templates = [(name, distinct(_bigrams(text)), len(_bigrams(text))) for name, texts in templates.items() for text in texts]
-        self.known = distinct(np.concatenate([pairs for _, pairs, _ in self.templates]))
-        self.holds = np.stack([_member(self.known, pairs) for _, pairs, _ in self.templates], axis=1)
+        self.templates = []
+        for name, texts in templates.items():
+            for text in texts:
+                pairs = _bigrams(text)[0]
+                self.templates.append((name, distinct(pairs), len(pairs), stated_version(text)))
+        self.known = distinct(np.concatenate([pairs for _, pairs, _, _ in self.templates]))
+        self.holds = np.stack([_member(self.known, pairs) for _, pairs, _, _ in self.templates], axis=1)
 
     def _dice(self, stretch: np.ndarray, pairs: np.ndarray) -> float:
         stretch = distinct(stretch)
         return 2 * int(np.count_nonzero(_member(stretch, pairs))) / (len(stretch) + len(pairs))
 
+    @staticmethod
+    def _version(raw: bytes, starts: np.ndarray, first: int, size: int) -> str | None:
+        """The version that a stretch of ``size`` bigrams states, or else the three words after it."""
+        after = first + size + 4
+        return stated_version(raw[starts[first]:starts[after] if after < len(starts) else len(raw)].decode("utf-8", "replace"))
+
     def find(self, text: str | None) -> list[dict]:
         """Notices in text order. Where several fit the same words, the one counts that exceeds the least coefficient by most, times its words.
 
         So a whole licence comes before its first sentence, and of two alike in length the more similar one.
         """
-        row = _bigrams(text)
+        row, starts, raw = _bigrams(text)
         if not len(row):
             return []
         place = np.minimum(np.searchsorted(self.known, row), len(self.known) - 1)
         at_hand = self.holds[place[self.known[place] == row]].sum(axis=0)
         found = []
-        for (name, pairs, length), n in zip(self.templates, at_hand):
+        for (name, pairs, length, version), n in zip(self.templates, at_hand):
             # Of a template with n bigrams, a Dice coefficient d needs n * d / (2 - d) at least.
             needed = length * self.least / (2 - self.least)
             if n < needed or len(row) < needed:
@@ -182,11 +248,13 @@ class Matcher:
             inside = hits[size:] - hits[:-size]
             for start in np.flatnonzero(inside >= needed):
                 dice = self._dice(row[start:start + size], pairs)
-                if dice >= self.least:
+                if dice >= self.least and version in (None, self._version(raw, starts, int(start), size)):
                     found.append(((self.least - dice) * size, -dice, -size, int(start), name))
         chosen: list[dict] = []
+        taken = np.zeros(len(starts), bool)
         for _, dice, size, start, name in sorted(found):
-            if all(start - size < x["first_word"] or start >= x["first_word"] + x["words"] for x in chosen):
+            if not taken[start:start + 1 - size].any():
+                taken[start:start + 1 - size] = True
                 chosen.append({"licence": name, "dice": -dice, "first_word": start, "words": 1 - size})
         return sorted(chosen, key=lambda x: x["first_word"])
 
