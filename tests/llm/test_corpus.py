@@ -133,6 +133,17 @@ def test_one_bad_branch_of_a_host(spark):
     assert {r.page_id for r in rows if r.verdict == "block"} == {i for i, url, _ in pages if "/forum/" in url or "plain" in url}
 
 
+def test_a_deep_branch_and_labels_against_the_host_name(spark):
+    # Made-up pages: a bad section five levels down, and good pages on a host whose name speaks against it.
+    pages = [(k * 100 + i, f"http://good.example.com/a/b/c/d/{part}/{i}", part == "forum") for k, part in enumerate(("news", "forum", "shop")) for i in range(40)]
+    pages += [(1000 + i, f"http://casino.example.org/{i}", False) for i in range(30)] + [(2000, "http://x.example.org/" + "s/" * 5000, None)]
+    docs = spark.createDataFrame([(*p, "h", "t", 1) for p in pages], "page_id long, url string, bad boolean, host string, template string, n int")
+    rows = judge_urls(docs, bad_col="bad").collect()
+    assert len(rows) == len(pages)
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(100, 140))
+    assert judge_urls(docs.limit(0)).count() == 0
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><article><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three"
             "<div class='ad'>buy this now and here</div><p>four</article><section id=comments>me too</section><footer>end</footer>")

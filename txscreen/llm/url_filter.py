@@ -18,9 +18,9 @@ from txscreen.llm.storage import materialise
 
 #: (verdict, host and path): a rule holds for the host, its subdomains and all paths that begin with its own.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Words in a host name that label its pages as bad.
+#: Words in a host name that label those of its pages as bad which have no label of their own.
 BAD_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
-DEPTH = 4  # path segments of the tree; what lies deeper counts as one last segment
+DEPTH = 8  # most path segments of the tree; what lies deeper counts as one last segment
 
 
 def host_of(url: Column) -> Column:
@@ -43,17 +43,20 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*found)
 
 
-def path_templates(paths: DataFrame, least_children: int = 5, most_visits: float = 20.0) -> DataFrame:
+def _segments() -> Column:
+    return F.filter(F.split("path", "/"), lambda s: s != "")
+
+
+def path_templates(paths: DataFrame, depth: int = DEPTH, least_children: int = 5, most_visits: float = 20.0) -> DataFrame:
     """Adds ``template`` to (host, path, n): an array of segments, ``*`` where the segment varies.
 
     The children of a node vary if there are ``least_children`` or more and
     a child has fewer than ``most_visits`` pages on average.
     """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     last = F.when(F.size("all") > DEPTH, F.array(F.array_join(F.slice("all", DEPTH, 1 << 30), "/"))).otherwise(F.slice("all", DEPTH, 1))
-    rows = paths.withColumn("all", segments).withColumn("segments", F.concat(F.slice("all", 1, DEPTH - 1), last)).drop("all")
+    rows = paths.withColumn("all", _segments()).withColumn("segments", F.concat(F.slice("all", 1, DEPTH - 1), last)).drop("all")
     rows = materialise(rows.withColumn("template", F.array().cast("array<string>")))
-    for level in range(DEPTH):
+    for level in range(depth):
         own = F.get("segments", F.lit(level))
         nodes = (rows.where(own.isNotNull()).groupBy("host", "template", own.alias("segment")).agg(F.sum("n").alias("n"))
                  .groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("n").alias("pages")))
@@ -64,7 +67,7 @@ def path_templates(paths: DataFrame, least_children: int = 5, most_visits: float
     return rows.drop("segments")
 
 
-def merged_branches(leaves: DataFrame, most_z: float = 2.0) -> DataFrame:
+def merged_branches(leaves: DataFrame, depth: int = DEPTH, most_z: float = 2.0) -> DataFrame:
     """Adds ``merged`` to (host, template, labelled, bad): the template with like branches made one.
 
     From the deepest segment up, a branch joins the branches beside it unless
@@ -72,7 +75,7 @@ def merged_branches(leaves: DataFrame, most_z: float = 2.0) -> DataFrame:
     what their common share predicts.
     """
     rows = leaves.withColumn("merged", F.col("template"))
-    for level in reversed(range(DEPTH)):
+    for level in reversed(range(depth)):
         beside = F.transform("merged", lambda s, i: F.when(i == level, "*").otherwise(s))
         branches = rows.withColumn("beside", beside).groupBy("host", "beside", "merged").agg(
             F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
@@ -91,9 +94,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bad_h
 
     The longest fitting rule decides. Other URLs are blocked if the smoothed
     share of bad pages in their template is ``reject_at`` or more. Pages are
-    labelled bad by words in the host's name, good by the rules that allow
-    them, and all others by ``bad_col``, a boolean column on the page itself,
-    such as on its text; null is no label. Blocking rules label nothing, as
+    labelled good by the rules that allow them, others by ``bad_col``, a
+    boolean column on the page itself, such as on its text, and where that is
+    null or not given, bad by words in the host's name. Blocking rules label nothing, as
     they say where they end. Returns the id, ``host``, ``path``, ``rule`` and ``verdict``, and with them the
     ``template`` and its ``bad_share``. URLs that are null or lack ``://``
     have an empty host and path, and are allowed unless a rule says otherwise.
@@ -102,11 +105,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bad_h
     own = F.col(bad_col).cast("int") if bad_col else F.lit(None).cast("int")
     judged = materialise(pages.select(F.col(id_col), host.alias("host"), path.alias("path"), own.alias("own")).withColumn(
         "found", longest_rule(F.col("host"), F.col("path"), rules)))
-    bad = F.when(F.col("host").rlike(r"(^|[.-])(" + "|".join(bad_host_words) + r")([.-]|$)"), F.lit(1)).when(
-        F.col("found.verdict") == "allow", F.lit(0)).otherwise(F.col("own"))
+    named = F.when(F.exists(F.split("host", "[.-]"), lambda word: word.isin(list(bad_host_words))), F.lit(1))
+    bad = F.when(F.col("found.verdict") == "allow", F.lit(0)).otherwise(F.coalesce("own", named))
+    # Levels that no path reaches would change nothing.
+    depth = min(DEPTH, judged.agg(F.max(F.size(_segments()))).first()[0] or 0)
     paths = path_templates(judged.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count(bad).alias("labelled"), F.coalesce(F.sum(bad), F.lit(0)).alias("bad")))
-    leaves = merged_branches(paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")))
+        F.count("*").alias("n"), F.count(bad).alias("labelled"), F.coalesce(F.sum(bad), F.lit(0)).alias("bad")), depth)
+    leaves = merged_branches(paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")), depth)
     # Pages without a label count as good here, so a template needs bad pages of its own to be rejected.
     corpus = min(reject_at / 2, paths.agg((F.sum("bad") / F.sum("n")).alias("rate")).first()["rate"] or 0.0)
     shares = leaves.groupBy("host", "merged").agg(
