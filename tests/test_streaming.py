@@ -19,7 +19,7 @@ from txscreen.streaming import live as L
 from txscreen.streaming.counters import counter_rates
 from txscreen.streaming.logs import batch_writer, latest_per_key, run_available
 from txscreen.streaming.screen import ScreenSinks, run_screen
-from txscreen.streaming.velocity import final_counts, velocity_updates
+from txscreen.streaming.velocity import SHARES, few_state_partitions, final_counts, velocity_updates
 from txscreen.streaming.watchlist import watchlist_writer
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -83,6 +83,30 @@ def test_busy_account_is_counted_over_time_slices(spark):
     assert want.agg(F.max("tx_count_window")).first()[0] > 5
 
 
+def test_many_accounts_share_few_states(spark):
+    root = fresh_dir(spark, "test-shares")
+    # Made-up messages of 400 accounts within one time slice.
+    rows = [_message(i, f"account {i * 7 % 400}", 300 * i) for i in range(1200)]
+    for i in range(0, 1200, 600):
+        _add_file(spark, f"{root}/in", rows[i:i + 600], WIRE)
+    sinks, before = ScreenSinks(f"{root}/out"), spark.conf.get("spark.sql.shuffle.partitions")
+    query = run_screen(_stream(spark, f"{root}/in", WIRE), sinks, f"{root}/checkpoint")
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= SHARES
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    want = S.velocity_counts_of(parse_wire(spark.createDataFrame(rows, WIRE)))
+    _same(final_counts(spark.read.parquet(sinks.counts)).select(*want.columns), want)
+
+
+def test_stream_starts_with_few_state_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    session.conf.set(name, "5000")
+    with few_state_partitions(session):
+        assert int(session.conf.get(name)) == max(SHARES, 2 * spark.sparkContext.defaultParallelism)
+    assert session.conf.get(name) == "5000"
+
+
 def test_hourly_report_cuts_the_first_minute_at_the_instant(spark):
     root = fresh_dir(spark, "test-hourly")
 

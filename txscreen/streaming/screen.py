@@ -28,7 +28,7 @@ from txscreen.operators import screening as S
 from txscreen.schemas import FRAUD_RECORDS
 from txscreen.sources import sinks as K
 from txscreen.sources.wire import dead_letters, parse_wire
-from txscreen.streaming.velocity import PAYLOAD, final_counts, velocity_updates
+from txscreen.streaming.velocity import PAYLOAD, few_state_partitions, final_counts, velocity_updates
 
 ROW_COLUMNS = ["record_id", "arrival_ms", "transaction_id", "account_id", "amount", "currency", "merchant",
                "merchant_category", "ts", "location_country", "card_type", "is_online"]
@@ -64,9 +64,10 @@ class ScreenSinks:
 
     def write_batch(self, cfg: ScreenConfig):
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+            # Copies of a message are dropped once for all outputs.
+            batch = batch.dropDuplicates(["_kind", "record_id"]).persist()
             try:
-                rows = batch.where(F.col("_kind") == "row").dropDuplicates(["record_id"])
+                rows = batch.where(F.col("_kind") == "row")
                 rows = rows.withColumn("tx_count_window", F.lit(None).cast("bigint"))
                 rule = S.screen_alerts(rows, cfg)
                 vel = batch.where((F.col("_kind") == "velocity") & (F.col("tx_count_window") > cfg.max_tx))
@@ -77,7 +78,7 @@ class ScreenSinks:
                 clean = rows.where(~S.scoring.any_flag()).select(*S.clean_projection())
                 K.write_batch(clean, self.clean, batch_id)
                 dead = batch.where(F.col("_kind") == "dead").select(
-                    "record_id", "partition", "offset", "msg_key", "value", "broker_ts").dropDuplicates(["record_id"])
+                    "record_id", "partition", "offset", "msg_key", "value", "broker_ts")
                 K.write_batch(dead, self.dead, batch_id)
                 K.write_batch(count_log(batch), self.counts, batch_id)
             finally:
@@ -109,9 +110,10 @@ class ScreenSinks:
 def run_screen(stream: DataFrame, sinks: ScreenSinks, checkpoint: str, cfg: ScreenConfig = ScreenConfig(),
                lateness: str = "15 minutes", trigger: dict | None = None):
     """Starts the streaming screen; ``trigger`` defaults to processing everything available and stopping."""
-    q = (screen_stream(stream, cfg, lateness).writeStream
-         .foreachBatch(sinks.write_batch(cfg))
-         .option("checkpointLocation", checkpoint)
-         .trigger(**(trigger or {"availableNow": True}))
-         .start())
+    with few_state_partitions(stream.sparkSession):
+        q = (screen_stream(stream, cfg, lateness).writeStream
+             .foreachBatch(sinks.write_batch(cfg))
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True}))
+             .start())
     return q
