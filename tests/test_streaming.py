@@ -67,6 +67,20 @@ def test_very_late_rows_are_counted_in_the_end(spark):
     assert sinks.alert_table(spark).where("fraud_type = 'VELOCITY_FRAUD'").count() == want.where("tx_count_window > 5").count() > 0
 
 
+def test_counts_alone_hand_on_rows_too_late_for_the_state(spark):
+    minute, root = 60_000, fresh_dir(spark, "test-uncounted")
+    # Made-up arrivals; message 4 is 50 minutes behind the newest one, and message 6 has state to meet.
+    rows = [_message(i, "A", ms) for i, ms in enumerate([0, 10_000, 50 * minute, 51 * minute, 20_000, 52 * minute, 51 * minute + 1])]
+    for part in (rows[:2], rows[2:3], rows[3:4], rows[4:]):
+        _add_file(spark, f"{root}/in", part, WIRE)
+    flagged = S.add_flags(S.normalize(parse_wire(_stream(spark, f"{root}/in", WIRE), dedupe=False)))
+    run_available(velocity_updates(flagged, payload=[]), batch_writer(f"{root}/out"), f"{root}/checkpoint", "append")
+    log = spark.read.parquet(f"{root}/out")
+    assert [r.record_id for r in log.where("tx_count_window is null").collect()] == [4]
+    want = S.velocity_counts_of(parse_wire(spark.createDataFrame(rows, WIRE)))
+    _same(final_counts(log).select(*want.columns), want)
+
+
 def test_busy_account_is_counted_over_time_slices(spark):
     draw, root = random.Random(3), fresh_dir(spark, "test-busy")
     # Every second row is of one account, and rows come up to 10 minutes late, also over the end of a slice.

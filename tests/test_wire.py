@@ -43,6 +43,13 @@ def _wire(spark):
                                        "value string, broker_ts timestamp")
 
 
+def test_filters_on_fields_do_not_read_messages_again(spark):
+    parsed = parse_wire(_wire(spark), dedupe=False)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+             for df in (parsed, parsed.where("account_id <> '' and transaction_id <> '' and amount > 0"))]
+    assert plans[0] == plans[1] > 0
+
+
 def test_lenient_fields(spark):
     got = {r.record_id: r for r in parse_wire(_wire(spark)).collect()}
     assert set(got) == {1, 2, 3, 4, 5, 6, 7, 15}

@@ -10,6 +10,9 @@ are rejected and go to the dead-letter output.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,11 +57,14 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     Each message is parsed once: the parse feeds ``explode``, which both
     leaves rows out and hands the fields on. A parsed number loses its way of
     writing, so the rare messages with a number in a text field are read again as text.
+    That choice is made before ``explode`` too, or filters on the fields would repeat it for each field.
     """
-    parsed = df.select("*", F.explode(_payloads(F.col(value))).alias("_payload"))
-    texts = F.concat_ws("\n", *[F.col("_payload")[name] for name in STRING_FIELDS])
-    again = F.get(_payloads(_numbers_as_text(F.col(value))), F.lit(0))
-    parsed = parsed.withColumn("_payload", F.when(texts.rlike(r"(?m)^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"), again).otherwise(F.col("_payload")))
+    def as_written(payload: Column) -> Column:
+        # One anchored test per field is several times faster than one over the joined texts.
+        number = reduce(or_, (payload[name].rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z") for name in STRING_FIELDS))
+        return F.when(number, F.get(_payloads(_numbers_as_text(F.col(value))), F.lit(0))).otherwise(payload)
+
+    parsed = df.select("*", F.explode(F.transform(_payloads(F.col(value)), as_written)).alias("_payload"))
     cols = []
     for name in TRANSACTION_COLUMNS:
         raw = F.col("_payload")[name]

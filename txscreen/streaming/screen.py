@@ -34,22 +34,24 @@ ROW_COLUMNS = ["record_id", "arrival_ms", "transaction_id", "account_id", "amoun
                "merchant_category", "ts", "location_country", "card_type", "is_online"]
 
 
-def screen_stream(raw: DataFrame, cfg: ScreenConfig = ScreenConfig(), lateness: str = "15 minutes") -> DataFrame:
-    """Union of screened rows, velocity count updates and rejected messages, tagged by ``_kind``."""
+def screen_stream(raw: DataFrame, cfg: ScreenConfig = ScreenConfig(), lateness: str = "15 minutes",
+                  payload: list[str] = PAYLOAD) -> DataFrame:
+    """Union of screened rows, velocity count updates and rejected messages, tagged by ``_kind``.
+
+    ``payload`` names the columns that velocity updates carry beside their count.
+    """
     flagged = S.add_flags(S.normalize(parse_wire(raw, dedupe=False)), cfg)
     rows = flagged.select(F.lit("row").alias("_kind"), *ROW_COLUMNS, *FLAG_COLUMNS)
-    vel = velocity_updates(flagged, cfg, lateness).select(
-        F.lit("velocity").alias("_kind"), "record_id", "arrival_ms", "transaction_id", "account_id", "amount",
-        "currency", "merchant", "ts", "tx_count_window")
+    vel = velocity_updates(flagged, cfg, lateness, payload).select(
+        F.lit("velocity").alias("_kind"), "record_id", "arrival_ms", "account_id", *payload, "tx_count_window")
     dead = dead_letters(raw, dedupe=False).select(
         F.lit("dead").alias("_kind"), "record_id", "partition", "offset", "msg_key", "value", "broker_ts")
     return rows.unionByName(vel, allowMissingColumns=True).unionByName(dead, allowMissingColumns=True)
 
 
 def count_log(tagged: DataFrame) -> DataFrame:
-    """Every eligible row without a count, and every count that the state gave out (see ``final_counts``)."""
-    counted = (F.col("_kind") == "velocity") | ((F.col("_kind") == "row") & S.eligible())
-    return tagged.where(counted).select("record_id", "account_id", "arrival_ms", *PAYLOAD, "tx_count_window")
+    """Every count that the state gave out, and the rows that came too late for one (see ``final_counts``)."""
+    return tagged.where(F.col("_kind") == "velocity").select("record_id", "account_id", "arrival_ms", *PAYLOAD, "tx_count_window")
 
 
 class ScreenSinks:
